@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pickpulse import schema as S
 from pickpulse.functions.events import rejected_messages, valid_events
 from pickpulse.functions.json import payload_text
-from pickpulse.operators import activity, jsondocs, live_state, messages, words
+from pickpulse.operators import activity, earlier_state, jsondocs, live_state, messages, words
 from pickpulse.session import new_output_dir
 from pickpulse.sinks import tables as sink_tables
 from pickpulse.sinks.messages import publish, read_published
@@ -386,3 +386,50 @@ def nested_doc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_object_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """userId and id of each JSON object on lines holding several of them."""
     return jsondocs.multi_object_line_fields(_docs(spark, data_dir))
+
+
+# --- the earlier session job, replayed from the event archive ------------------------
+
+def picks_with_login(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pick with the worker's login time at the end of its batch."""
+    return earlier_state.picks_with_login(_archive(spark, data_dir)).select(
+        "user_id", "batch_id", "time_stamp", "session_id", "item", "order_id", "quantity",
+        "login_time",
+    )
+
+
+def picks_after_login(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picks strictly after the worker's login at the end of their batch."""
+    return earlier_state.picks_after_login(_archive(spark, data_dir)).select(
+        "user_id", "batch_id", "time_stamp", "session_id", "item", "order_id", "quantity",
+        "login_time",
+    )
+
+
+def login_pruned_picks(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
+    """The pick times the earlier job still holds per worker after batch ``as_of``."""
+    return earlier_state.pruned_picks(_archive(spark, data_dir), as_of)
+
+
+def earlier_user_rates_as_of(spark: SparkSession, data_dir: str,
+                             as_of: int | None = None) -> DataFrame:
+    """The earlier job's per-worker rate at the close of batch ``as_of``."""
+    return earlier_state.user_rates_as_of(_archive(spark, data_dir), as_of)
+
+
+def close_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logout joined to the pick count and login time held in its batch."""
+    return earlier_state.counts_at_logouts(_archive(spark, data_dir))
+
+
+def session_final_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final rate of each closed session, from login to logout."""
+    return earlier_state.session_final_rates(_archive(spark, data_dir))
+
+
+def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier job's session history table, stored and read back."""
+    rows = earlier_state.session_history(_archive(spark, data_dir))
+    target = new_output_dir(spark, "pickrate_history")
+    rows.write.mode("overwrite").parquet(target)
+    return sink_tables.read_back(spark, target)
