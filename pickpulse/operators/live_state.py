@@ -133,29 +133,37 @@ def pick_rate(events: DataFrame, as_of=None,
     )
 
 
-def rated_spans(events: DataFrame) -> DataFrame:
+def rated_spans(events: DataFrame, last=None) -> DataFrame:
     """Spans of batches over which a worker's rate state is constant.
 
     One row per cell after which the worker has a rate, with ``end_batch``: the
-    batch before the worker's next cell, or the table's last batch.  Every batch
+    batch before the worker's next cell, or the last batch (``last``, by default
+    the table's largest ``batch_id``).  Every batch
     in ``[batch_id, end_batch]`` re-rates the same count against a later clock,
     which is how an idle worker's rate decays.
     """
     states = state_after_each_cell(batch_cells(events))
     rated = states.where((F.col("pick_count") >= 1) & F.col("login_time").isNotNull())
-    end = F.coalesce(F.col("next_batch") - 1, last_batch(events))
+    if last is None:
+        clock = last_batch(events)
+    elif isinstance(last, Column):
+        clock = last
+    else:
+        clock = F.lit(last).cast("bigint")
+    end = F.coalesce(F.col("next_batch") - 1, clock)
     return rated.select(
         "user_id", "batch_id", "pick_count", "login_time", end.alias("end_batch")
     )
 
 
-def rate_history(events: DataFrame, interval_ms: int = S.LIVE_INTERVAL_MS) -> DataFrame:
+def rate_history(events: DataFrame, interval_ms: int = S.LIVE_INTERVAL_MS,
+                 last=None) -> DataFrame:
     """Every active worker's rate in every batch, idle batches included.
 
     Batches run to the table's last batch; a logout batch ends a worker's rows
     until a later pick.  ``uid`` is a repeatable id of (worker, batch).
     """
-    spans = rated_spans(events)
+    spans = rated_spans(events, last)
     ticks = spans.select(
         "user_id", "pick_count", "login_time",
         F.explode(F.sequence(F.col("batch_id"), F.col("end_batch"))).alias("batch_id"),
@@ -169,13 +177,14 @@ def rate_history(events: DataFrame, interval_ms: int = S.LIVE_INTERVAL_MS) -> Da
     )
 
 
-def current_rates(events: DataFrame, interval_ms: int = S.LIVE_INTERVAL_MS) -> DataFrame:
+def current_rates(events: DataFrame, interval_ms: int = S.LIVE_INTERVAL_MS,
+                  last=None) -> DataFrame:
     """Each worker's rate at their latest rated batch, kept after logout.
 
     Equal to the last history row per worker, computed from the spans without
     expanding idle batches.
     """
-    spans = rated_spans(events)
+    spans = rated_spans(events, last)
     last = spans.groupBy("user_id").agg(
         F.max(F.struct("end_batch", "pick_count", "login_time")).alias("_s")
     )

@@ -95,3 +95,19 @@ def sharded_source(spark: SparkSession, shards: list[str], fmt: str,
         for shard in shards
     ]
     return union_shards(frames)
+
+
+def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None):
+    """A streaming read of stored Parquet files with a fixed schema.
+
+    ``path`` is a folder or a single file (read through a one-file pattern,
+    since streaming file sources list folders).
+    """
+    import os
+
+    if os.path.isfile(path) or path.endswith(".parquet"):
+        path = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
