@@ -40,30 +40,42 @@ def char_counts(lines: DataFrame, threshold: int = 2, line: str = "line") -> Dat
     return chars.groupBy("char").agg(F.count(F.lit(1)).alias("count"))
 
 
-def sliding_word_counts(lines: DataFrame, time_col: str, length: str = "10 minutes",
-                        slide: str = "2 seconds", line: str = "line",
-                        pre_count: bool = True) -> DataFrame:
-    """Word counts per sliding time window; no zero rows.
+def bucket_counts(lines: DataFrame, time_col: str, slide_ms: int, line: str = "line") -> DataFrame:
+    """Token counts per tumbling ``slide_ms`` bucket: ``bucket`` (start), ``word``, ``count``.
 
-    With ``pre_count`` tokens are first counted per slide-long bucket, and only
-    those bucket counts are spread over the ``length / slide`` windows that
-    contain them, so repeated words are expanded once per bucket rather than
-    once per occurrence.  Streams use ``pre_count=False`` (one aggregation) and
-    add a watermark on ``time_col`` for append mode.
+    Works on tables and streams (a streaming aggregation keeps one row per
+    bucket and word).
     """
     words = lines.select(F.col(time_col), F.explode(tokens(F.col(line))).alias("word"))
-    if pre_count:
-        buckets = words.groupBy(F.window(time_col, slide).start.alias("_bucket"), "word").agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-        counted = buckets.groupBy(F.window("_bucket", length, slide).alias("w"), "word").agg(
-            F.sum("_n").alias("count")
-        )
-    else:
-        counted = words.groupBy(F.window(time_col, length, slide).alias("w"), "word").agg(
-            F.count(F.lit(1)).alias("count")
-        )
+    bucket = F.window(time_col, f"{slide_ms} milliseconds").start
+    return words.groupBy(bucket.alias("bucket"), "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def spread_to_windows(buckets: DataFrame, length_ms: int, slide_ms: int) -> DataFrame:
+    """Sum bucket counts into every sliding window ``[start, start + length)`` holding them.
+
+    Window starts are multiples of ``slide_ms`` since the epoch, so a bucket
+    belongs to the ``length_ms / slide_ms`` windows starting in
+    ``(bucket - length, bucket]``; they are generated with ``sequence`` rather
+    than one projection per window.
+    """
+    at = F.unix_millis(F.col("bucket"))
+    starts = F.sequence(at - F.lit(length_ms - slide_ms), at, F.lit(slide_ms).cast("bigint"))
+    spread = buckets.select("word", "count", F.explode(starts).alias("_start"))
+    counted = spread.groupBy("_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
     return counted.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        F.timestamp_millis(F.col("_start")).alias("window_start"),
+        F.timestamp_millis(F.col("_start") + F.lit(length_ms)).alias("window_end"),
         "word", "count",
     )
+
+
+def sliding_word_counts(lines: DataFrame, time_col: str, length_ms: int = 600_000,
+                        slide_ms: int = 2_000, line: str = "line") -> DataFrame:
+    """Word counts per sliding time window; no zero rows.
+
+    Tokens are first counted per slide-long bucket and only those counts are
+    spread over the windows containing them, so repeated words are expanded
+    once per bucket rather than once per occurrence.
+    """
+    return spread_to_windows(bucket_counts(lines, time_col, slide_ms, line), length_ms, slide_ms)

@@ -17,7 +17,8 @@ from pickpulse import schema as S
 from pickpulse.session import new_output_dir
 from pickpulse.sources.messages import file_stream, subscribe, union_shards
 from pickpulse.sources.tables import table_path
-from pickpulse.streaming import live_job
+from pickpulse.operators import words
+from pickpulse.streaming import live_job, text_streams
 
 AWAIT_SECONDS = 3600
 
@@ -86,3 +87,51 @@ def pick_rate_sharded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_rate_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sharded job; returns its rate history (five-second batches)."""
     return live_job.read_history(spark, _sharded(spark, data_dir))
+
+
+# --- text streams ------------------------------------------------------------------
+
+def _await(query) -> None:
+    if not query.awaitTermination(AWAIT_SECONDS):
+        query.stop()
+        raise TimeoutError("stream did not drain in time")
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def topic_echo_stream(spark: SparkSession, data_dir: str, topics: str = S.PICK_TOPIC) -> DataFrame:
+    """Echo job over the message log: first ten messages of each two-second batch."""
+    root = new_output_dir(spark, "topic_echo")
+    out = os.path.join(root, "preview")
+    query = text_streams.start_echo(_table_stream(spark, data_dir, "topic_messages"), topics,
+                                    S.ECHO_INTERVAL_MS, out, os.path.join(root, "_checkpoint"),
+                                    trigger={"availableNow": True})
+    _await(query)
+    return text_streams.read_echo(spark, out)
+
+
+def comma_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of comma-separated tokens over the note lines, as a stream."""
+    root = new_output_dir(spark, "comma_word_counts")
+    out = os.path.join(root, "counts")
+    counts = text_streams.comma_token_counts(_table_stream(spark, data_dir, "text_lines"))
+    _await(text_streams.start_upserts(counts, out, os.path.join(root, "_checkpoint")))
+    return text_streams.read_upserts(spark, out, ["word"], ["word", "count"],
+                                     "word string, count bigint")
+
+
+def sliding_word_counts(spark: SparkSession, data_dir: str, length_ms: int = 600_000,
+                        slide_ms: int = 2_000) -> DataFrame:
+    """Word counts per sliding ten-minute window of note lines, streamed by write time.
+
+    The stream keeps one count per (two-second bucket, word) in Spark's state
+    store; the sliding windows are built from those counts when read.
+    """
+    root = new_output_dir(spark, "sliding_word_counts")
+    out = os.path.join(root, "buckets")
+    buckets = words.bucket_counts(_table_stream(spark, data_dir, "text_lines"), "written_at",
+                                  slide_ms)
+    _await(text_streams.start_upserts(buckets, out, os.path.join(root, "_checkpoint")))
+    stored = text_streams.read_upserts(spark, out, ["bucket", "word"], ["bucket", "word", "count"],
+                                       "bucket timestamp, word string, count bigint")
+    return words.spread_to_windows(stored, length_ms, slide_ms)
