@@ -160,16 +160,17 @@ def _levels(epochs: DataFrame) -> int:
     return max(1, math.ceil(math.log2(most + 1)) + 1)
 
 
-def counts_at_logouts(events: DataFrame) -> DataFrame:
-    """``count(b)`` and ``L(b)`` for every logout row at a batch ``b`` where it exists.
-
-    One row per logout event (repeats each give a row): user_id, batch_id,
-    logout_time, pick_count, login_time.
+def pick_lifetimes(joined: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """Every held pick's birth and death batch.
+
+    ``joined`` holds joined picks (user_id, batch_id, time_stamp, login_time,
+    login_batch).  ``carried`` optionally holds picks already held before the
+    first batch of ``joined`` (user_id, time_stamp, n, batch_id = the batch they
+    are carried from).  Rows are grouped to (user_id, batch_id, t, n); picks not
+    later than their own batch's login never appear.  ``death_batch`` is the
+    first later pick batch whose login reaches ``t`` (null: still held).
     """
-    joined = picks_with_login(events).select("user_id", "batch_id", "time_stamp",
-                                             "login_time", "login_batch")
     epochs = _epochs(joined)
-    # A pick not later than its own batch's login is gone at once.
     born = joined.where(F.col("time_stamp") > F.col("login_time"))
     queries = born.groupBy("user_id", "login_batch", "batch_id", "time_stamp").agg(
         F.count(F.lit(1)).alias("n")
@@ -177,20 +178,29 @@ def counts_at_logouts(events: DataFrame) -> DataFrame:
         "user_id", "batch_id", F.col("time_stamp").alias("t"), "n",
         (F.col("j") + 1).alias("start"),
     )
+    if carried is not None:
+        queries = queries.unionByName(carried.select(
+            "user_id", "batch_id", F.col("time_stamp").alias("t"), F.col("n").cast("bigint"),
+            F.lit(1).cast("int").alias("start"),
+        ))
     found = _first_epoch_reaching(queries, epochs, _levels(epochs))
-    deaths = found.join(
+    return found.join(
         epochs.select("user_id", F.col("j").alias("pos"), F.col("f").alias("death_batch")),
         ["user_id", "pos"], "left",
-    )
-    births = queries.groupBy("user_id", "batch_id").agg(F.sum("n").alias("delta"))
-    ends = deaths.where(F.col("death_batch").isNotNull()).groupBy(
+    ).select("user_id", "batch_id", "t", "n", "death_batch")
+
+
+def held_counts_at(lifetimes: DataFrame, points: DataFrame) -> DataFrame:
+    """Held pick count at each (user_id, batch_id) of ``points``.
+
+    Births add and deaths subtract; a running sum over the worker's batches
+    gives the count after any batch.
+    """
+    births = lifetimes.groupBy("user_id", "batch_id").agg(F.sum("n").alias("delta"))
+    ends = lifetimes.where(F.col("death_batch").isNotNull()).groupBy(
         "user_id", F.col("death_batch").alias("batch_id")
     ).agg((-F.sum("n")).alias("delta"))
-    logouts = events.where(F.col("event_type") == S.LOGGED_OUT).select(
-        "user_id", "batch_id", F.col("time_stamp").alias("logout_time")
-    )
-    marks = logouts.select("user_id", "batch_id").distinct().withColumn("delta", F.lit(0))
-    first_pick = joined.groupBy("user_id").agg(F.min("batch_id").alias("first_pick"))
+    marks = points.select("user_id", "batch_id").distinct().withColumn("delta", F.lit(0).cast("bigint"))
     timeline = births.unionByName(ends).unionByName(marks).groupBy("user_id", "batch_id").agg(
         F.sum("delta").alias("delta")
     )
@@ -199,6 +209,22 @@ def counts_at_logouts(events: DataFrame) -> DataFrame:
     )
     held = timeline.select("user_id", "batch_id",
                            F.sum("delta").over(upto).cast("bigint").alias("pick_count"))
+    return held.join(marks.select("user_id", "batch_id"), ["user_id", "batch_id"])
+
+
+def counts_at_logouts(events: DataFrame) -> DataFrame:
+    """``count(b)`` and ``L(b)`` for every logout row at a batch ``b`` where it exists.
+
+    One row per logout event (repeats each give a row): user_id, batch_id,
+    logout_time, pick_count, login_time.
+    """
+    joined = picks_with_login(events).select("user_id", "batch_id", "time_stamp",
+                                             "login_time", "login_batch")
+    logouts = events.where(F.col("event_type") == S.LOGGED_OUT).select(
+        "user_id", "batch_id", F.col("time_stamp").alias("logout_time")
+    )
+    held = held_counts_at(pick_lifetimes(joined), logouts)
+    first_pick = joined.groupBy("user_id").agg(F.min("batch_id").alias("first_pick"))
     logins = login_at_each_batch(events).select("user_id", "batch_id", "login_time")
     return (
         logouts.join(held, ["user_id", "batch_id"])

@@ -18,7 +18,7 @@ from pickpulse.session import new_output_dir
 from pickpulse.sources.messages import file_stream, subscribe, union_shards
 from pickpulse.sources.tables import table_path
 from pickpulse.operators import words
-from pickpulse.streaming import live_job, text_streams
+from pickpulse.streaming import live_job, session_job, text_streams
 
 AWAIT_SECONDS = 3600
 
@@ -135,3 +135,13 @@ def sliding_word_counts(spark: SparkSession, data_dir: str, length_ms: int = 600
     stored = text_streams.read_upserts(spark, out, ["bucket", "word"], ["bucket", "word", "count"],
                                        "bucket timestamp, word string, count bigint")
     return words.spread_to_windows(stored, length_ms, slide_ms)
+
+
+def session_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier session job over its topic; returns the final user rate table."""
+    cfg = session_job.SessionJobConfig(root=new_output_dir(spark, "session_job"))
+    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.EARLIER_TOPIC)
+    query = session_job.start(source, cfg, os.path.join(cfg.root, "_checkpoint"),
+                              trigger={"availableNow": True})
+    _await(query)
+    return session_job.read_user_rates(spark, cfg)

@@ -51,3 +51,11 @@ def test_sharded_stream_equals_replay(spark, folder):
                                      "approx_arrival_ts", S.SHARDED_INTERVAL_MS)
     expected = live_state.current_rates(events, S.SHARDED_INTERVAL_MS, last=clock)
     assert_same_rows(rows_of(streams.pick_rate_sharded_stream(spark, folder)), rows_of(expected))
+
+
+def test_session_stream_equals_replay(spark, folder):
+    from pickpulse.operators import earlier_state
+    events, clock = _replayed_events(spark, folder, "topic_messages", "value", "arrival_ts",
+                                     S.EARLIER_INTERVAL_MS, S.EARLIER_TOPIC)
+    expected = earlier_state.user_rates_as_of(events, clock, S.EARLIER_INTERVAL_MS)
+    assert_same_rows(rows_of(streams.session_rate_job(spark, folder)), rows_of(expected))
