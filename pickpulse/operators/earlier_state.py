@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pickpulse import schema as S
 from pickpulse.functions.rates import batch_now, row_uid, session_rate
 from pickpulse.operators.live_state import batch_cells, latest_login, state_after_each_cell
+from pickpulse.session import shared_dir
 
 PICK_COLUMNS = ("user_id", "batch_id", "time_stamp", "session_id", "item", "order_id", "quantity")
 
@@ -170,7 +171,11 @@ def pick_lifetimes(joined: DataFrame, carried: DataFrame | None = None) -> DataF
     later than their own batch's login never appear.  ``death_batch`` is the
     first later pick batch whose login reaches ``t`` (null: still held).
     """
-    epochs = _epochs(joined)
+    # One row per (worker, login epoch): small, read by every descent step, so
+    # it is materialised once in the checkpoint folder, which also cuts the
+    # lineage the iterated joins would otherwise repeat.
+    shared_dir(joined.sparkSession)
+    epochs = _epochs(joined).checkpoint()
     born = joined.where(F.col("time_stamp") > F.col("login_time"))
     queries = born.groupBy("user_id", "login_batch", "batch_id", "time_stamp").agg(
         F.count(F.lit(1)).alias("n")
