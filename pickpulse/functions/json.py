@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 # A JSON string literal, written with possessive quantifiers so that long
 # strings (multi-kilobyte remarks) cannot exhaust the regex stack.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_EDGE_WHITESPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+_JSON_WHITESPACE = " \t\n\r"
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_NOT_BRACKET = r"[^\[\]{}]"
+_NOT_BRACKETS = r"[^\[\]{}]+"
+_FLAT_OBJECT = r"^\{[^\[\]{}]*\}$"
+_FLAT_ARRAY = r"^\[[^\[\]{}]*\]$"
 
 
 def payload_text(binary: Column) -> Column:
@@ -31,7 +33,7 @@ def _first_value_spans_text(skeleton: Column) -> Column:
     ``skeleton`` is the message with string literals blanked out and edge
     whitespace removed; brackets inside strings therefore cannot interfere.
     """
-    brackets = F.regexp_replace(skeleton, _NOT_BRACKET, "")
+    brackets = F.regexp_replace(skeleton, _NOT_BRACKETS, "")
     walk = F.aggregate(
         F.split(brackets, ""),
         F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closes")),
@@ -42,32 +44,34 @@ def _first_value_spans_text(skeleton: Column) -> Column:
             ).otherwise(0)).alias("closes"),
         ),
     )
-    flat = brackets.isin("{}", "[]")
-    return flat | (walk["closes"] == 1)
+    return walk["closes"] == 1
 
 
 def json_kind(text: Column, variant: Column) -> Column:
     """Kind of the single JSON value in ``text``, or null when it is not exactly one.
 
-    ``variant`` must be ``try_parse_json(text)``.  Kinds are ``object``, ``array``,
-    ``string``, ``number``, ``boolean`` and ``null``.
+    ``variant`` must be ``try_parse_json(text)``, which validates the first value
+    (its kind is then told by its first character) but ignores anything after
+    it; the rest of the check makes sure nothing follows.  Kinds are
+    ``object``, ``array``, ``string``, ``number``, ``boolean`` and ``null``.
+    Flat objects and arrays, the common case, are settled by one anchored
+    pattern; only nested values walk their brackets.
     """
-    schema = F.schema_of_variant(variant)
-    skeleton = F.regexp_replace(
-        F.regexp_replace(text, _STRING_LITERAL, '""'), _EDGE_WHITESPACE, ""
-    )
+    skeleton = F.btrim(F.regexp_replace(text, _STRING_LITERAL, '""'), F.lit(_JSON_WHITESPACE))
+    first = F.substring(skeleton, 1, 1)
     last = F.substring(skeleton, -1, 1)
     return (
         F.when(variant.isNull(), F.lit(None))
-        .when(schema.startswith("OBJECT"),
-              F.when((last == "}") & _first_value_spans_text(skeleton), F.lit("object")))
-        .when(schema.startswith("ARRAY"),
-              F.when((last == "]") & _first_value_spans_text(skeleton), F.lit("array")))
-        .when(schema == "STRING", F.when(skeleton == '""', F.lit("string")))
-        .when(schema == "VOID", F.when(skeleton == "null", F.lit("null")))
-        .when(schema == "BOOLEAN",
-              F.when(skeleton.isin("true", "false"), F.lit("boolean")))
-        .otherwise(F.when(skeleton.rlike(_NUMBER), F.lit("number")))
+        .when(first == "{",
+              F.when((last == "}") & (skeleton.rlike(_FLAT_OBJECT)
+                                      | _first_value_spans_text(skeleton)), F.lit("object")))
+        .when(first == "[",
+              F.when((last == "]") & (skeleton.rlike(_FLAT_ARRAY)
+                                      | _first_value_spans_text(skeleton)), F.lit("array")))
+        .when(first == '"', F.when(skeleton == '""', F.lit("string")))
+        .when(skeleton == "null", F.lit("null"))
+        .when(skeleton.isin("true", "false"), F.lit("boolean"))
+        .when(skeleton.rlike(_NUMBER), F.lit("number"))
     )
 
 

@@ -9,10 +9,13 @@ arrival batches:
 * upsert every worker's rate: the user rate table is rewritten for all workers
   holding a count, rated against the stream's clock.
 
-Carried between micro-batches, one small table each: the picks each worker
-still holds, each worker's login state, and the workers whose count exists.
-The pruning and counting reuse :mod:`pickpulse.operators.earlier_state`; picks
-held from earlier micro-batches enter as births before the first new batch.
+Carried between micro-batches, one small table each, as of the batch before
+the newest (open) one: the picks each worker still holds, each worker's login
+state and the workers whose count exists; plus the open batch's own session
+events, which messages of the same batch arriving later extend.  The pruning
+and counting reuse :mod:`pickpulse.operators.earlier_state`; carried picks
+enter as births before the open batch.  Logouts of a reopened batch are scored
+again; history readers keep the latest row per id.
 """
 
 from __future__ import annotations
@@ -41,6 +44,10 @@ HELD = T.StructType([T.StructField("user_id", T.StringType()),
 LOGINS = T.StructType([T.StructField("user_id", T.StringType()),
                        T.StructField("login_time", T.LongType())])
 HOLDERS = T.StructType([T.StructField("user_id", T.StringType())])
+OPEN = T.StructType([T.StructField("user_id", T.StringType()),
+                     T.StructField("batch_id", T.LongType()),
+                     T.StructField("time_stamp", T.LongType()),
+                     T.StructField("event_type", T.StringType())])
 CLOCK = T.StructType([T.StructField("clock", T.LongType())])
 RATES = T.StructType([T.StructField("user_id", T.StringType()),
                       T.StructField("pick_count", T.LongType()),
@@ -63,32 +70,33 @@ class SessionJobConfig:
 def _previous(spark: SparkSession, cfg: SessionJobConfig, epoch: int):
     prev = E.previous_epoch(spark, cfg.folder("clock"), epoch)
     if prev is None:
-        return None, None, None, None
+        return None, None, None, None, None
 
     def load(name, schema):
         return spark.read.schema(schema).parquet(E.epoch_path(cfg.folder(name), prev))
 
     clock = load("clock", CLOCK).first()["clock"]
-    return clock, load("held", HELD), load("logins", LOGINS), load("holders", HOLDERS)
+    return (clock, load("held", HELD), load("logins", LOGINS), load("holders", HOLDERS),
+            load("open_events", OPEN))
 
 
 def process_epoch(spark: SparkSession, messages: DataFrame, epoch: int,
                   cfg: SessionJobConfig) -> None:
     """Process one micro-batch of raw messages into the job's tables."""
-    prev_clock, held, logins, holders = _previous(spark, cfg, epoch)
+    prev_clock, held, logins, holders, open_events = _previous(spark, cfg, epoch)
     arrival = batch_of(epoch_millis(F.col(cfg.time_col)), cfg.interval_ms)
     if prev_clock is not None:
-        arrival = F.greatest(arrival, F.lit(prev_clock + 1).cast("bigint"))
+        arrival = F.greatest(arrival, F.lit(prev_clock).cast("bigint"))
     msgs = messages.select(*cfg.coordinates, payload_text(F.col(cfg.value_col)).alias("_text"),
                            arrival.alias("batch_id"))
     parsed = with_event_fields(msgs, "_text").persist()
     try:
-        _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders)
+        _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders, open_events)
     finally:
         parsed.unpersist()
 
 
-def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders) -> None:
+def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders, open_events) -> None:
     E.write_epoch(parsed.where(F.col("reason").isNotNull()).select(
         *cfg.coordinates, "batch_id", "reason", F.col("_text").alias("text")),
         cfg.folder("quarantine"), epoch)
@@ -102,34 +110,40 @@ def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders) -> No
         return
     clock = max(known)
 
-    cells = batch_cells(valid)
+    events = valid.where(F.col("event_type").isin(*S.SESSION_TYPES)).select(
+        "user_id", "batch_id", "time_stamp", "event_type")
+    if open_events is not None:
+        events = open_events.unionByName(events)
+    events = events.persist()
+    cells = batch_cells(events)
     if logins is not None:
         cells = logins.select(
-            "user_id", F.lit(prev_clock).cast("bigint").alias("batch_id"),
+            "user_id", F.lit(prev_clock - 1).cast("bigint").alias("batch_id"),
             F.col("login_time").alias("login"), F.lit(0).cast("bigint").alias("picks"),
             F.lit(0).cast("bigint").alias("logouts"),
         ).unionByName(cells)
     states = state_after_each_cell(cells).persist()
     at_batch = states.where(F.col("login_time").isNotNull()).select(
         "user_id", "batch_id", "login_time", "login_batch")
-    joined = valid.where(F.col("event_type") == S.PICK_CONFIRM).select(
+    joined = events.where(F.col("event_type") == S.PICK_CONFIRM).select(
         "user_id", "batch_id", "time_stamp").join(at_batch, ["user_id", "batch_id"])
     carried = None if held is None else held.withColumn(
-        "batch_id", F.lit(prev_clock).cast("bigint"))
+        "batch_id", F.lit(prev_clock - 1).cast("bigint"))
     lifetimes = pick_lifetimes(joined, carried).persist()
     try:
-        new_holders = joined.select("user_id")
-        if holders is not None:
-            new_holders = new_holders.unionByName(holders)
-        new_holders = new_holders.distinct()
-
-        # Final rate of every logout in this micro-batch.
-        logouts = valid.where(F.col("event_type") == S.LOGGED_OUT).select(
+        def holders_until(last):
+            found = joined.where(F.col("batch_id") <= last).select("user_id")
+            if holders is not None:
+                found = found.unionByName(holders)
+            return found.distinct()
+
+        # Final rate of every logout in the open and the new batches.
+        logouts = events.where(F.col("event_type") == S.LOGGED_OUT).select(
             "user_id", "batch_id", F.col("time_stamp").alias("logout_time"))
         first_pick = joined.groupBy("user_id").agg(F.min("batch_id").alias("since"))
         if holders is not None:
             first_pick = first_pick.unionByName(
-                holders.select("user_id", F.lit(prev_clock).cast("bigint").alias("since"))
+                holders.select("user_id", F.lit(prev_clock - 1).cast("bigint").alias("since"))
             ).groupBy("user_id").agg(F.min("since").alias("since"))
         closed = (logouts.join(held_counts_at(lifetimes, logouts), ["user_id", "batch_id"])
                   .join(first_pick, "user_id").where(F.col("batch_id") >= F.col("since"))
@@ -146,16 +160,28 @@ def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders) -> No
             .alias("uid"), "user_id", "pick_rate", F.col("logout_time").alias("time_stamp"))
         E.write_epoch(history, cfg.folder("history"), epoch)
 
-        still_held = lifetimes.where(F.col("death_batch").isNull()).groupBy(
-            "user_id", F.col("t").alias("time_stamp")).agg(F.sum("n").cast("bigint").alias("n"))
-        E.write_epoch(still_held, cfg.folder("held"), epoch)
+        # State as of the batch before the open one, and the open batch's events.
+        before = clock - 1
+        held_before = lifetimes.where(
+            (F.col("batch_id") <= before)
+            & (F.col("death_batch").isNull() | (F.col("death_batch") > before))
+        ).groupBy("user_id", F.col("t").alias("time_stamp")).agg(
+            F.sum("n").cast("bigint").alias("n"))
+        E.write_epoch(held_before, cfg.folder("held"), epoch)
+        logins_before = states.where(
+            (F.col("batch_id") <= before) & F.col("login_time").isNotNull()
+        ).groupBy("user_id").agg(F.max(F.struct("batch_id", "login_time")).alias("_l")) \
+            .select("user_id", F.col("_l.login_time").alias("login_time"))
+        E.write_epoch(logins_before, cfg.folder("logins"), epoch)
+        E.write_epoch(holders_until(before), cfg.folder("holders"), epoch)
+        E.write_epoch(events.where(F.col("batch_id") == clock), cfg.folder("open_events"), epoch)
+
+        # Every worker's rate at the clock.
+        still_held = lifetimes.where(F.col("death_batch").isNull())
+        counts = still_held.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("pick_count"))
         last_login = states.where(F.col("next_batch").isNull() & F.col("login_time").isNotNull()) \
             .select("user_id", "login_time")
-        E.write_epoch(last_login, cfg.folder("logins"), epoch)
-        E.write_epoch(new_holders, cfg.folder("holders"), epoch)
-
-        counts = still_held.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("pick_count"))
-        rates = (new_holders.join(counts, "user_id", "left").join(last_login, "user_id")
+        rates = (holders_until(clock).join(counts, "user_id", "left").join(last_login, "user_id")
                  .select("user_id", F.coalesce("pick_count", F.lit(0)).cast("bigint")
                          .alias("pick_count"), "login_time"))
         end = batch_now(F.lit(clock).cast("bigint"), cfg.interval_ms)
@@ -165,6 +191,7 @@ def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders) -> No
     finally:
         lifetimes.unpersist()
         states.unpersist()
+        events.unpersist()
     E.write_epoch(spark.range(1).select(F.lit(clock).cast("bigint").alias("clock")),
                   cfg.folder("clock"), epoch)
 
@@ -187,7 +214,12 @@ def read_user_rates(spark: SparkSession, cfg: SessionJobConfig) -> DataFrame:
 
 
 def read_history(spark: SparkSession, cfg: SessionJobConfig) -> DataFrame:
+    """The session history: per row id, the row of the latest micro-batch."""
     rows = E.read_epochs(spark, cfg.folder("history"))
     if rows is None:
         return spark.createDataFrame([], S.RATE_ROW)
-    return rows.select("uid", "user_id", "pick_rate", "time_stamp")
+    latest = rows.groupBy("uid").agg(
+        F.max(F.struct("epoch", "user_id", "pick_rate", "time_stamp")).alias("_r"))
+    return latest.select("uid", F.col("_r.user_id").alias("user_id"),
+                         F.col("_r.pick_rate").alias("pick_rate"),
+                         F.col("_r.time_stamp").alias("time_stamp"))

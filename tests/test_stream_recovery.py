@@ -22,15 +22,27 @@ PARTS = 6
 
 
 def _split_log(folder: str) -> tuple[str, list[str]]:
-    """The message log cut into arrival-ordered files with increasing times."""
+    """The message log cut into arrival-ordered files with increasing times.
+
+    Every cut falls between two messages of the same 5-second bucket, so the
+    10- and 15-second batches around each cut are split across micro-batches.
+    """
     table = pq.read_table(os.path.join(data_root(), folder, "topic_messages.parquet"))
     table = table.sort_by("arrival_ts")
+    millis = [int(t.timestamp() * 1000) for t in table.column("arrival_ts").to_pylist()]
     out = tempfile.mkdtemp(prefix="pickpulse-split-")
-    step = -(-table.num_rows // PARTS)
+    step = table.num_rows // PARTS
+    cuts = [0]
+    for i in range(1, PARTS):
+        k = i * step
+        while k < table.num_rows - 1 and millis[k] // 5000 != millis[k - 1] // 5000:
+            k += 1
+        cuts.append(max(k, cuts[-1] + 1))
+    cuts.append(table.num_rows)
     paths = []
     for i in range(PARTS):
         path = os.path.join(out, f"part-{i:03d}.parquet")
-        pq.write_table(table.slice(i * step, step), path)
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), path)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
         paths.append(path)
     return out, paths
