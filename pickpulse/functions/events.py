@@ -20,14 +20,16 @@ _V = "_event_json"
 _KIND = "_event_kind"
 
 
-def _column_for(kind: str, value: Column) -> Column:
+def _column_for(kind: str, variant: Column, key: str) -> Column:
+    path = J.path_of(key)
+    if kind == "text":
+        return F.try_variant_get(variant, path, "string")
+    value = J.field(variant, key)
     if kind == "int":
         return J.integer_or_null(value, "int")
     if kind == "long":
         return F.when(J.is_integer(value), F.variant_get(value, "$", "bigint"))
-    if kind == "id":
-        return F.when(J.value_type(value).isin("STRING", "BIGINT"), J.as_text(value))
-    return J.as_text(value)
+    return F.when(J.value_type(value).isin("STRING", "BIGINT"), J.as_text(value))
 
 
 def rejection_reason(kind: Column, variant: Column) -> Column:
@@ -55,7 +57,7 @@ def with_event_fields(df: DataFrame, text: str, columns=S.EVENT_COLUMNS) -> Data
     parsed = parsed.withColumn(_KIND, J.json_kind(F.col(text), F.col(_V)))
     parsed = parsed.withColumn("reason", rejection_reason(F.col(_KIND), F.col(_V)))
     fields = [
-        F.when(F.col("reason").isNull(), _column_for(kind, J.field(F.col(_V), key))).alias(col)
+        F.when(F.col("reason").isNull(), _column_for(kind, F.col(_V), key)).alias(col)
         for key, col, kind in S.EVENT_FIELDS
         if col in wanted
     ]

@@ -75,10 +75,14 @@ def json_kind(text: Column, variant: Column) -> Column:
     )
 
 
+def path_of(key: str) -> str:
+    """JSON path of the top-level field ``key``."""
+    return "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
+
+
 def field(variant: Column, key: str) -> Column:
     """The top-level field ``key`` as a VARIANT (null when absent)."""
-    path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
-    return F.try_variant_get(variant, path, "variant")
+    return F.try_variant_get(variant, path_of(key), "variant")
 
 
 def value_type(value: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpulse import schema as S
-from pickpulse.functions.events import rejected_messages, valid_events
+from pickpulse.functions.events import rejected_messages, valid_events, with_event_fields
 from pickpulse.functions.json import payload_text
 from pickpulse.operators import activity, earlier_state, jsondocs, live_state, messages, words
 from pickpulse.session import new_output_dir
@@ -249,6 +249,17 @@ def _message_text(df: DataFrame) -> DataFrame:
     return df.withColumn("_text", payload_text(F.col("value")))
 
 
+def _parsed_once(spark: SparkSession, msgs: DataFrame, name: str, columns=S.EVENT_COLUMNS) -> DataFrame:
+    """Parse every message once into a table in the shared folder.
+
+    Usable and unusable messages are both read from it, so the JSON is parsed
+    a single time however many outputs need it.
+    """
+    target = new_output_dir(spark, name + "_parsed")
+    with_event_fields(msgs, "_text", columns).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def parse_events(spark: SparkSession, data_dir: str, on_error: str = "skip") -> DataFrame:
     """Every usable message as a typed event row with its coordinates.
 
@@ -256,14 +267,15 @@ def parse_events(spark: SparkSession, data_dir: str, on_error: str = "skip") ->
     (``on_error="fail"`` raises on the first one instead).
     """
     msgs = _message_text(_messages(spark, data_dir))
-    if on_error == "skip":
-        target = new_output_dir(spark, "quarantine")
-        quarantine = rejected_messages(msgs, "_text").select(
-            "topic", "kafka_partition", "kafka_offset", "reason", F.col("_text").alias("text")
-        )
-        quarantine.write.mode("overwrite").parquet(target)
-    events = valid_events(msgs, "_text", on_error=on_error)
-    return events.select("topic", "kafka_partition", "kafka_offset", *S.EVENT_COLUMNS)
+    if on_error != "skip":
+        events = valid_events(msgs, "_text", on_error=on_error)
+        return events.select("topic", "kafka_partition", "kafka_offset", *S.EVENT_COLUMNS)
+    parsed = _parsed_once(spark, msgs, "messages")
+    parsed.where(F.col("reason").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", "reason", F.col("_text").alias("text")
+    ).write.parquet(new_output_dir(spark, "quarantine"))
+    return parsed.where(F.col("reason").isNull()).select(
+        "topic", "kafka_partition", "kafka_offset", *S.EVENT_COLUMNS)
 
 
 def event_quarantine(spark: SparkSession, data_dir: str, topics: str = S.PICK_TOPIC) -> DataFrame:
@@ -278,11 +290,11 @@ def _archive_load(spark: SparkSession, raw: DataFrame, time_col: str, interval_m
                   columns, coordinates, name: str) -> DataFrame:
     """Parse, quarantine and archive a message source; return the archive read back."""
     msgs = bus.micro_batches(_message_text(raw), time_col, interval_ms)
-    quarantine_dir = new_output_dir(spark, name + "_quarantine")
-    rejected_messages(msgs, "_text").select(
+    parsed = _parsed_once(spark, msgs, name, columns)
+    parsed.where(F.col("reason").isNotNull()).select(
         *coordinates, "batch_id", "reason", F.col("_text").alias("text")
-    ).write.mode("overwrite").parquet(quarantine_dir)
-    events = valid_events(msgs, "_text", columns).select(*columns, "batch_id")
+    ).write.parquet(new_output_dir(spark, name + "_quarantine"))
+    events = parsed.where(F.col("reason").isNull()).select(*columns, "batch_id")
     target = new_output_dir(spark, name)
     dated = events.withColumn("batch_date", sink_tables.batch_date(F.col("batch_id"), interval_ms))
     sink_tables.write_partitioned(dated, target, ["batch_date"])

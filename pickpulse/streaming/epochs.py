@@ -60,16 +60,19 @@ def write_epoch(df: DataFrame, folder: str, epoch: int,
 
 
 def read_epochs(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:
-    """Every completed epoch's rows of an output folder, with an ``epoch`` column."""
+    """Every completed epoch's rows of an output folder, with an ``epoch`` column.
+
+    One read of the folder: ``epoch=N`` sub-folders become a partition column,
+    and only completed epochs are kept, by partition pruning.
+    """
     done = completed_epochs(spark, folder)
     if not done:
         return None
-    frames = None
-    for e in done:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        df = reader.parquet(epoch_path(folder, e)).withColumn("epoch", F.lit(e).cast("bigint"))
-        frames = df if frames is None else frames.unionByName(df)
-    return frames
+    reader = spark.read.option("basePath", folder)
+    if schema is not None:
+        reader = reader.schema(schema)
+    rows = reader.parquet(folder)
+    return rows.where(F.col("epoch").isin(done)).withColumn("epoch", F.col("epoch").cast("bigint"))
 
 
 def read_latest_epoch(spark: SparkSession, folder: str, before: int | None = None,
