@@ -47,4 +47,5 @@ def batch_date(batch_id, interval_ms: int):
     Partitioning by the date keeps a month of 15-second batches in 30 folders
     instead of 172,800.
     """
-    return F.to_date(F.timestamp_millis(batch_id * F.lit(interval_ms).cast("bigint")))
+    start_ms = batch_id * F.lit(interval_ms).cast("bigint")
+    return F.date_from_unix_date(F.floor(start_ms / F.lit(86_400_000)).cast("int"))
