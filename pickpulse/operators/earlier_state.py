@@ -131,23 +131,23 @@ def _epochs(joined: DataFrame) -> DataFrame:
 def _first_epoch_reaching(queries: DataFrame, epochs: DataFrame, levels: int) -> DataFrame:
     """For each query (user_id, start, t): the first epoch ``j >= start`` with ``v >= t``.
 
-    Descends a sparse table of epoch maxima: ``span[l](j)`` is the maximum of ``v``
-    over epochs ``j .. j + 2**l - 1`` (clipped at the worker's last epoch).  A
-    block whose maximum is below ``t`` is skipped whole, so ``levels`` joins find
-    the answer; ``pos`` past the last epoch means no epoch reaches ``t``.
+    Descends a sparse table of epoch maxima: ``m<l>`` at epoch ``j`` is the
+    maximum of ``v`` over epochs ``j .. j + 2**l - 1`` (clipped at the worker's
+    last epoch), built level by level from the one below with ``lead`` over
+    the worker's epochs (constant work per epoch and level, one shuffle for
+    all levels).  A block whose maximum is below ``t`` is skipped whole, so
+    ``levels`` lookups find the answer; ``pos`` past the last epoch means no
+    epoch reaches ``t``.
     """
-    spans = [epochs.select("user_id", "j", F.col("v").alias("m"))]
+    order = Window.partitionBy("user_id").orderBy("pos")
+    spans = epochs.select("user_id", F.col("j").alias("pos"), F.col("v").alias("m0"))
     for level in range(1, levels):
-        prev = spans[-1]
-        shifted = prev.select(
-            "user_id", (F.col("j") - (1 << (level - 1))).alias("j"), F.col("m").alias("m2")
-        )
-        spans.append(prev.join(shifted, ["user_id", "j"], "left").select(
-            "user_id", "j", F.greatest("m", F.coalesce("m2", "m")).alias("m")
-        ))
+        half = F.col(f"m{level - 1}")
+        ahead = F.lead(half, 1 << (level - 1)).over(order)
+        spans = spans.withColumn(f"m{level}", F.greatest(half, F.coalesce(ahead, half)))
     pos = queries.withColumn("pos", F.col("start"))
     for level in reversed(range(levels)):
-        block = spans[level].withColumnRenamed("j", "pos")
+        block = spans.select("user_id", "pos", F.col(f"m{level}").alias("m"))
         pos = pos.join(block, ["user_id", "pos"], "left").select(
             *[c for c in pos.columns if c != "pos"],
             F.when(F.col("m") < F.col("t"), F.col("pos") + (1 << level))
