@@ -35,10 +35,9 @@ def batch_now(batch_id: Column, interval_ms: int) -> Column:
 
 
 def row_uid(*parts: Column) -> Column:
-    """A repeatable UUID-shaped id: the MD5 of the parts, grouped 8-4-4-4-12."""
-    digest = F.md5(F.concat_ws("\u0001", *[p.cast("string") for p in parts]))
-    return F.concat_ws(
-        "-",
-        F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
-        F.substring(digest, 17, 4), F.substring(digest, 21, 12),
-    )
+    """A repeatable row id: the parts as text joined by ``:``.
+
+    Distinct whenever the parts are (the last parts are numbers, so the
+    joined text cannot be split two ways), and far cheaper than a hash.
+    """
+    return F.concat_ws(":", *[p.cast("string") for p in parts])

@@ -23,9 +23,7 @@ cell AS (
        LATERAL (SELECT unnest(range(c.batch_id, coalesce(c.next_b, params.last_b + 1))) AS batch_id) b
   WHERE c.pick_count > 0 AND c.login_time IS NOT NULL
 )
-SELECT (WITH h AS (SELECT md5(user_id || chr(1) || CAST(batch_id AS VARCHAR)) AS x)
-        SELECT substr(x, 1, 8) || '-' || substr(x, 9, 4) || '-' || substr(x, 13, 4) || '-'
-               || substr(x, 17, 4) || '-' || substr(x, 21, 12) FROM h) AS uid,
+SELECT user_id || ':' || CAST(batch_id AS VARCHAR) AS uid,
        user_id, batch_id, pick_count, login_time,
        CASE WHEN (batch_id + 1) * 15000 = login_time THEN CAST('Infinity' AS DOUBLE)
             WHEN (batch_id + 1) * 15000 < login_time THEN CAST(0 AS DOUBLE)

@@ -15,12 +15,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | tuple[
                       fmt: str = "parquet") -> None:
     """Write ``df`` under ``path``, replacing just the partitions present in ``df``.
 
-    Rows are sorted by the partition columns within each task, so a task writes
-    one file per partition it holds and no partition is funnelled through a
-    single task however large it is.
+    Each task writes the partitions it holds (concurrently when the session
+    allows it, else after Spark's own sort), so no partition is funnelled
+    through a single task however large it is.
     """
     cols = list(partition_by)
-    (df.sortWithinPartitions(*cols).write.format(fmt)
+    (df.write.format(fmt)
        .option("partitionOverwriteMode", "dynamic")
        .mode("overwrite").partitionBy(*cols).save(path))
 
