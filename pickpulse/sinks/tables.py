@@ -15,9 +15,9 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | tuple[
                       fmt: str = "parquet") -> None:
     """Write ``df`` under ``path``, replacing just the partitions present in ``df``.
 
-    Each task writes the partitions it holds (concurrently when the session
-    allows it, else after Spark's own sort), so no partition is funnelled
-    through a single task however large it is.
+    Each task writes the partitions it holds (after Spark's own sort by the
+    partition columns), so no partition is funnelled through a single task
+    however large it is.
     """
     cols = list(partition_by)
     (df.write.format(fmt)
