@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpulse.llm.rows import numbered
-from pickpulse.llm.tokens import encode, load
+from pickpulse.llm.tokens import Encoder
 from pickpulse.llm.words import in_slices
 
 
@@ -99,11 +99,11 @@ def cut(df: DataFrame, tokenizer: str, end_id: int, capacity: int, key: str = "d
     `capacity` ids are cut, all pieces but the first to exactly that length.
     """
     def pieces(batches):
-        encoder = load(tokenizer)
+        encoder = Encoder(tokenizer)
         for batch in batches:
             at, keys = 0, batch["key"].to_pylist()
-            for texts in in_slices(batch["text"], 16 << 20):
-                found, rows = encode(texts, encoder), []
+            for texts in in_slices(batch["text"]):
+                found, rows = encoder.encode(texts), []
                 for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True):
                     ids = np.append(found.ids[a:b], np.uint32(end_id)).astype("<u4")
                     start, stop = 0, (len(ids) - 1) % capacity + 1

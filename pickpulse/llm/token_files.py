@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pickpulse.llm.tokens import encode, load
+from pickpulse.llm.tokens import Encoder
 from pickpulse.llm.words import in_slices
 
 _NO_KEY = np.iinfo(np.int64).min
@@ -76,8 +76,8 @@ def write_tokens(
     `block_ids`; no document is split. An empty table gives no blocks.
     """
     def pack(batches):
-        encoder = load(tokenizer)
-        bits = max(len(encoder.opens) - 1, end_id, 1).bit_length()
+        encoder = Encoder(tokenizer)
+        bits = max(encoder.size - 1, end_id, 1).bit_length()
         shard, block, parts, keys, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def close():
@@ -90,8 +90,8 @@ def write_tokens(
 
         for batch in batches:
             at, names = 0, batch["key"].fill_null(_NO_KEY).to_pylist()
-            for texts in in_slices(batch["text"], 16 << 20):
-                found = encode(texts, encoder)
+            for texts in in_slices(batch["text"]):
+                found = encoder.encode(texts)
                 for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True):
                     parts.append(np.append(found.ids[a:b], np.uint32(end_id)))
                     keys.append(names[at])

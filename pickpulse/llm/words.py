@@ -51,7 +51,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def in_slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+def in_slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
     """The texts in order, in slices of about `size` bytes, so that memory doesn't follow the batch."""
     _, bounds = text_bytes(texts)
     at = 0
