@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 # strings (multi-kilobyte remarks) cannot exhaust the regex stack.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_WHITESPACE = " \t\n\r"
-_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _NOT_BRACKETS = r"[^\[\]{}]+"
-_FLAT_OBJECT = r"^\{[^\[\]{}]*\}$"
-_FLAT_ARRAY = r"^\[[^\[\]{}]*\]$"
+_FLAT_OBJECT = r"^\{[^\[\]{}]*\}\z"
+_FLAT_ARRAY = r"^\[[^\[\]{}]*\]\z"
 
 
 def payload_text(binary: Column) -> Column:
@@ -28,7 +28,7 @@ def payload_text(binary: Column) -> Column:
 
 
 def _first_value_spans_text(skeleton: Column) -> Column:
-    """True when the bracket depth of ``skeleton`` first returns to zero at its end.
+    """True when the bracket depth of ``skeleton`` returns to zero once, at its end.
 
     ``skeleton`` is the message with string literals blanked out and edge
     whitespace removed; brackets inside strings therefore cannot interfere.
@@ -44,7 +44,7 @@ def _first_value_spans_text(skeleton: Column) -> Column:
             ).otherwise(0)).alias("closes"),
         ),
     )
-    return walk["closes"] == 1
+    return (walk["closes"] == 1) & (walk["depth"] == 0)
 
 
 def json_kind(text: Column, variant: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def tokens(line: Column, sep: str = " ") -> Column:
     """Array of the tokens of ``line`` split at ``sep``."""
     escaped = re.escape(sep)
-    trimmed = F.regexp_replace(line, f"(?:{escaped})+$", "")
+    trimmed = F.regexp_replace(line, rf"(?:{escaped})+\z", "")
     return (
         F.when((trimmed == "") & (line != ""), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, escaped, -1))

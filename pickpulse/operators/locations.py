@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from pickpulse import schema as S
 
-_LOCATION = r"^([A-Za-z]+)-([0-9]+)$"
+_LOCATION = r"^([A-Za-z]+)-([0-9]+)\z"
 
 
 def location_clusters(events: DataFrame) -> DataFrame:
     """One row per (warehouse, zone, aisle) with picks, units, workers and bays.
 
     Locations that do not follow ``<aisle>-<bay>`` form their own cluster with
-    the whole location as the aisle and no bay.  All aggregates are partial, so
-    a busy aisle is combined on each map task before the shuffle.
+    the whole location as the aisle and no bay.  Rows are combined on each map
+    task before the shuffle, so a busy aisle stays small.
     """
     loc = F.col("from_location")
     picks = events.where((F.col("event_type") == S.PICK_CONFIRM) & loc.isNotNull())
@@ -34,7 +34,7 @@ def location_clusters(events: DataFrame) -> DataFrame:
     return shaped.groupBy("from_warehouse", "from_location_zone", "aisle").agg(
         F.count(F.lit(1)).alias("picks"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.approx_count_distinct("user_id").alias("workers"),
+        F.count_distinct("user_id").alias("workers"),
         F.min("bay").alias("first_bay"),
         F.max("bay").alias("last_bay"),
         F.avg("bay").alias("mean_bay"),

@@ -56,18 +56,15 @@ def picks_since_login(spark: SparkSession, data_dir: str, as_of: int | None = No
     return activity.picks_since_login(_archive(spark, data_dir), as_of)
 
 
-def rate_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_history_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the rate history (every active worker, every batch) and store it.
 
-    The history is partitioned by the batch's date; rerunning replaces the dates
-    it produces.
+    ``target`` is the history table's folder (a new one if not given).  It is
+    partitioned by the batch's date; a rerun replaces exactly the batches it produces.
     """
     history = live_state.rate_history(_archive(spark, data_dir))
-    target = new_output_dir(spark, "rate_history")
-    dated = history.withColumn(
-        "batch_date", sink_tables.batch_date(F.col("batch_id"), S.LIVE_INTERVAL_MS)
-    )
-    sink_tables.write_partitioned(dated, target, ["batch_date"])
+    target = target or new_output_dir(spark, "rate_history")
+    sink_tables.write_batches(history, target, S.LIVE_INTERVAL_MS)
     return sink_tables.read_back(spark, target).select(
         "uid", "user_id", "batch_id", "pick_count", "login_time", "pick_rate", "time_stamp"
     )
@@ -256,7 +253,9 @@ def _parsed_once(spark: SparkSession, msgs: DataFrame, name: str, columns=S.EVEN
     a single time however many outputs need it.
     """
     target = new_output_dir(spark, name + "_parsed")
-    with_event_fields(msgs, "_text", columns).write.parquet(target)
+    parsed = with_event_fields(msgs, "_text", columns).drop("value", "msg_key")
+    # the text of usable messages is in their columns
+    parsed.withColumn("_text", F.when(F.col("reason").isNotNull(), F.col("_text"))).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -287,7 +286,7 @@ def event_quarantine(spark: SparkSession, data_dir: str, topics: str = S.PICK_TO
 
 
 def _archive_load(spark: SparkSession, raw: DataFrame, time_col: str, interval_ms: int,
-                  columns, coordinates, name: str) -> DataFrame:
+                  columns, coordinates, name: str, target: str | None) -> DataFrame:
     """Parse, quarantine and archive a message source; return the archive read back."""
     msgs = bus.micro_batches(_message_text(raw), time_col, interval_ms)
     parsed = _parsed_once(spark, msgs, name, columns)
@@ -295,25 +294,24 @@ def _archive_load(spark: SparkSession, raw: DataFrame, time_col: str, interval_m
         *coordinates, "batch_id", "reason", F.col("_text").alias("text")
     ).write.parquet(new_output_dir(spark, name + "_quarantine"))
     events = parsed.where(F.col("reason").isNull()).select(*columns, "batch_id")
-    target = new_output_dir(spark, name)
-    dated = events.withColumn("batch_date", sink_tables.batch_date(F.col("batch_id"), interval_ms))
-    sink_tables.write_partitioned(dated, target, ["batch_date"])
+    target = target or new_output_dir(spark, name)
+    sink_tables.write_batches(events, target, interval_ms)
     return sink_tables.read_back(spark, target).select(*columns, "batch_id")
 
 
-def event_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_archive_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive every valid pick-topic event with its 15-second arrival batch."""
     raw = bus.subscribe(_messages(spark, data_dir), S.PICK_TOPIC)
     return _archive_load(spark, raw, "arrival_ts", S.LIVE_INTERVAL_MS, S.ARCHIVE_COLUMNS,
-                         ("topic", "kafka_partition", "kafka_offset"), "pick_events")
+                         ("topic", "kafka_partition", "kafka_offset"), "pick_events", target)
 
 
-def earlier_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def earlier_event_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The earlier job's nine-column archive of its topic, 10-second batches."""
     raw = bus.subscribe(_messages(spark, data_dir), S.EARLIER_TOPIC)
     return _archive_load(spark, raw, "arrival_ts", S.EARLIER_INTERVAL_MS,
                          S.EARLIER_ARCHIVE_COLUMNS,
-                         ("topic", "kafka_partition", "kafka_offset"), "earlier_pick_events")
+                         ("topic", "kafka_partition", "kafka_offset"), "earlier_pick_events", target)
 
 
 # --- the sharded stream, as stored ----------------------------------------------
@@ -334,11 +332,11 @@ def sharded_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_messages(recs, "_text").select("shard_id", "sequence_number", "reason")
 
 
-def sharded_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharded_archive_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive every valid sharded-stream event with its 5-second arrival batch."""
     raw = _shards(spark, data_dir).withColumnRenamed("data", "value")
     return _archive_load(spark, raw, "approx_arrival_ts", S.SHARDED_INTERVAL_MS,
-                         S.ARCHIVE_COLUMNS, ("shard_id", "sequence_number"), "sharded_pick_events")
+                         S.ARCHIVE_COLUMNS, ("shard_id", "sequence_number"), "sharded_pick_events", target)
 
 
 # --- text ---------------------------------------------------------------------------
@@ -439,9 +437,9 @@ def session_final_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return earlier_state.session_final_rates(_archive(spark, data_dir))
 
 
-def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier job's session history table, stored and read back."""
+def session_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The earlier job's session history table, appended to ``target`` (or a new folder) and read back."""
     rows = earlier_state.session_history(_archive(spark, data_dir))
-    target = new_output_dir(spark, "pickrate_history")
-    rows.write.mode("overwrite").parquet(target)
+    target = target or new_output_dir(spark, "pickrate_history")
+    rows.write.mode("append").parquet(target)
     return sink_tables.read_back(spark, target)

@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpulse import schema as S
-from pickpulse.session import new_output_dir
+from pickpulse.session import accept_repeated_keys, new_output_dir
 from pickpulse.sources.messages import file_stream, subscribe, union_shards
 from pickpulse.sources.tables import table_path
 from pickpulse.operators import words
 from pickpulse.streaming import live_job, session_job, text_streams
 
-AWAIT_SECONDS = 3600
-
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
+    accept_repeated_keys(spark)
     return file_stream(spark, path, spark.read.parquet(path).schema)
 
 
@@ -32,9 +31,7 @@ def run_live_job(spark: SparkSession, source: DataFrame, cfg: live_job.LiveJobCo
     """Run the live job over a bounded stream until it is drained."""
     query = live_job.start(source, cfg, os.path.join(cfg.root, "_checkpoint"),
                            trigger={"availableNow": True})
-    if not query.awaitTermination(AWAIT_SECONDS):
-        query.stop()
-        raise TimeoutError("stream did not drain in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -92,9 +89,7 @@ def sharded_rate_history_stream(spark: SparkSession, data_dir: str) -> DataFrame
 # --- text streams ------------------------------------------------------------------
 
 def _await(query) -> None:
-    if not query.awaitTermination(AWAIT_SECONDS):
-        query.stop()
-        raise TimeoutError("stream did not drain in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Lets a JSON object repeat a key; its last value counts, as in most JSON readers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(
@@ -40,6 +42,7 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        REPEATED_KEYS: "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -53,6 +56,12 @@ def build_session(
     return spark
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Make a session that was built elsewhere read JSON objects with repeated keys, too."""
+    if spark.conf.get(REPEATED_KEYS, "false") != "true":
+        spark.conf.set(REPEATED_KEYS, "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -7,6 +7,7 @@ repeating a batch or a job never duplicates rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +16,34 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | tuple[
                       fmt: str = "parquet") -> None:
     """Write ``df`` under ``path``, replacing just the partitions present in ``df``.
 
-    Each task writes the partitions it holds (after Spark's own sort by the
-    partition columns), so no partition is funnelled through a single task
-    however large it is.
+    Rows are rebalanced by partition first: small partitions get one file, large
+    ones are split over several tasks.
     """
     cols = list(partition_by)
-    (df.write.format(fmt)
+    (df.hint("rebalance", *cols).write.format(fmt)
        .option("partitionOverwriteMode", "dynamic")
        .mode("overwrite").partitionBy(*cols).save(path))
 
 
+def write_batches(df: DataFrame, path: str, interval_ms: int) -> None:
+    """Write rows keyed by ``batch_id``, replacing exactly the batches present in ``df``.
+
+    Folders are dates, so the other batches of a date that the table holds already
+    are written again beside the new ones.
+    """
+    dated = df.withColumn("batch_date", batch_date(F.col("batch_id"), interval_ms))
+    try:
+        stored = df.sparkSession.read.parquet(path)
+    except AnalysisException:  # no table yet
+        write_partitioned(dated, path, ["batch_date"])
+        return
+    new = dated.select("batch_date", "batch_id").distinct().persist()
+    others = stored.join(new.select("batch_date").distinct(), "batch_date", "left_semi").join(
+        new, ["batch_date", "batch_id"], "left_anti")
+    write_partitioned(dated.unionByName(others.select(*dated.columns)), path, ["batch_date"])
+    new.unpersist()
+
+
 def write_keyed(df: DataFrame, path: str, key: list[str] | tuple[str, ...],
                 fmt: str = "parquet") -> None:
     """Write a table with one row per ``key``, clustered and sorted by key.

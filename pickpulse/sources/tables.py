@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickpulse.session import accept_repeated_keys
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
@@ -20,6 +22,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str,
                columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Read one Parquet table of a folder, optionally projected."""
+    accept_repeated_keys(spark)
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
 
@@ -29,11 +32,6 @@ def table_scan(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame
     return df.select(*columns)
 
 
-def read_rates(df: DataFrame) -> DataFrame:
-    """The dashboard's read of a rate table: ``user_id, pick_rate``, unordered."""
-    return df.select("user_id", "pick_rate")
-
-
 def read_keyed_latest(df: DataFrame, key: list[str], order: list[str],
                       columns: list[str]) -> DataFrame:
     """Resolve an upsert log into a keyed table: per key, the row greatest by ``order``.

@@ -9,7 +9,6 @@ micro-batch overwrites its own rows.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,7 +82,3 @@ def read_echo(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     first = rows.drop("epoch").dropDuplicates(["topic", "kafka_partition", "kafka_offset"]) \
         .withColumn("_rn", F.row_number().over(order))
     return first.where(F.col("_rn") <= n).drop("_rn")
-
-
-def checkpoint_of(folder: str) -> str:
-    return os.path.join(folder, "_checkpoint")
