@@ -166,9 +166,12 @@ def main_text(pages: DataFrame, store: str, url: str = "url", html: str = "html"
             } for blocks in found], kind)
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    pages.select(F.struct(*(F.col(c) for c in pages.columns if c != html)).alias("row"), host.alias("host"), parse(F.col(html)).alias("page")).write.parquet(store)
-    parsed = pages.sparkSession.read.parquet(store)
+    pages.select(F.struct(*(F.col(c) for c in pages.columns if c != html)).alias("row"), host.alias("host"), parse(F.col(html)).alias("page")).write.parquet(f"{store}/blocks")
+    parsed = pages.sparkSession.read.parquet(f"{store}/blocks")
     frame = _importance(parsed).where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("branch").alias("cut"))
+    # read from a file, its size is known before the join, so a small one doesn't make Spark shuffle the pages
+    frame.write.parquet(f"{store}/frames")
+    frame = pages.sparkSession.read.parquet(f"{store}/frames")
     blocks = F.col("page.blocks")
     kept = F.when(F.col("cut").isNull(), blocks).otherwise(F.filter(blocks, lambda b: ~F.array_contains("cut", b["branch"])))
     text = F.concat_ws("\n", F.when(F.size(kept) > 0, kept).otherwise(blocks)["text"])
