@@ -2,7 +2,7 @@
 
 A message is usable when its text is exactly one JSON object with an integer
 ``timeStamp``, a string-or-integer ``userId`` and a string ``eventType``.  Keys are
-case-sensitive and extra keys are ignored.  A wrong type in an optional field
+case-sensitive and extra keys are ignored.  Text fields take numbers as written.  A wrong type in an optional field
 never rejects a message; the field is just left null.  Unusable messages are not
 dropped silently: :func:`with_event_fields` records the first failed check as a
 ``reason`` so callers can quarantine them.
@@ -18,30 +18,39 @@ from pickpulse.functions import json as J
 
 _V = "_event_json"
 _KIND = "_event_kind"
+_PLAIN = "_event_plain"
+# In the type of a whole message: a value that is neither a string nor a 64-bit integer.
+_OTHER_VALUES = ": (DECIMAL|DOUBLE|FLOAT|BOOLEAN|OBJECT|ARRAY)"
 
 
-def _column_for(kind: str, variant: Column, key: str) -> Column:
-    path = J.path_of(key)
+def _column_for(kind: str, text: Column, variant: Column, key: str) -> Column:
     if kind == "text":
-        return F.try_variant_get(variant, path, "string")
+        # Most messages hold strings and small integers only, which need no look at each field's type.
+        return F.when(F.col(_PLAIN), F.try_variant_get(variant, J.path_of(key), "string")).otherwise(
+            J.scalar_text(text, variant, key))
     value = J.field(variant, key)
     if kind == "int":
         return J.integer_or_null(value, "int")
     if kind == "long":
         return F.when(J.is_integer(value), F.variant_get(value, "$", "bigint"))
-    return F.when(J.value_type(value).isin("STRING", "BIGINT"), J.as_text(value))
+    return J.scalar_text(text, variant, key)
 
 
-def rejection_reason(kind: Column, variant: Column) -> Column:
+def _is_id(text: Column, variant: Column, key: str) -> Column:
+    """True for a string or an integer of any length."""
+    kind = J.value_type(J.field(variant, key))
+    return F.when(kind.isin("STRING", "BIGINT"), True).when(
+        kind.rlike("^(DECIMAL|DOUBLE)"), J.number_as_written(text, key).rlike(r"^-?[0-9]+\z"))
+
+
+def rejection_reason(kind: Column, text: Column, variant: Column) -> Column:
     """First failed check of a message, or null when the message is usable."""
     ts = J.field(variant, "timeStamp")
-    user = J.field(variant, "userId")
     etype = J.field(variant, "eventType")
     return (
         F.when(kind.isNull() | (kind != "object"), F.lit(S.NOT_ONE_OBJECT))
         .when(~F.coalesce(J.is_integer(ts), F.lit(False)), F.lit(S.MISSING_TIMESTAMP))
-        .when(~F.coalesce(J.value_type(user).isin("STRING", "BIGINT"), F.lit(False)),
-              F.lit(S.MISSING_USER))
+        .when(~F.coalesce(_is_id(text, variant, "userId"), F.lit(False)), F.lit(S.MISSING_USER))
         .when(~F.coalesce(J.value_type(etype) == "STRING", F.lit(False)),
               F.lit(S.MISSING_EVENT_TYPE))
     )
@@ -55,9 +64,10 @@ def with_event_fields(df: DataFrame, text: str, columns=S.EVENT_COLUMNS) -> Data
     wanted = set(columns)
     parsed = df.withColumn(_V, F.try_parse_json(F.col(text)))
     parsed = parsed.withColumn(_KIND, J.json_kind(F.col(text), F.col(_V)))
-    parsed = parsed.withColumn("reason", rejection_reason(F.col(_KIND), F.col(_V)))
+    parsed = parsed.withColumn("reason", rejection_reason(F.col(_KIND), F.col(text), F.col(_V)))
+    parsed = parsed.withColumn(_PLAIN, ~J.value_type(F.col(_V)).rlike(_OTHER_VALUES))
     fields = [
-        F.when(F.col("reason").isNull(), _column_for(kind, F.col(_V), key)).alias(col)
+        F.when(F.col("reason").isNull(), _column_for(kind, F.col(text), F.col(_V), key)).alias(col)
         for key, col, kind in S.EVENT_FIELDS
         if col in wanted
     ]

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_WHITESPACE = " \t\n\r"
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Everything up to the next number outside of strings, then that number.
+_NEXT_NUMBER = r'\G((?:' + _STRING_LITERAL + r'|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# Types of a field that reads the same as text whether it is a string or a number.
+_PLAIN_TYPES = ("STRING", "BIGINT")
 _NOT_BRACKETS = r"[^\[\]{}]+"
 _FLAT_OBJECT = r"^\{[^\[\]{}]*\}\z"
 _FLAT_ARRAY = r"^\[[^\[\]{}]*\]\z"
@@ -90,6 +94,25 @@ def value_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def number_as_written(text: Column, key: str) -> Column:
+    """The number in the top-level field ``key``, spelled as in ``text``.
+
+    A VARIANT keeps a number's value but not its spelling (``1.50``, ``1e5``), so the
+    text is parsed again with its numbers put in quotes.  Worth its cost only for
+    fractions, exponents and integers beyond 64 bits.
+    """
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.try_variant_get(F.try_parse_json(quoted), path_of(key), "string")
+
+
+def scalar_text(text: Column, variant: Column, key: str) -> Column:
+    """The field's string content, or its number as written; null for any other value."""
+    value = field(variant, key)
+    kind = value_type(value)
+    return F.when(kind.isin(*_PLAIN_TYPES), as_text(value)).when(
+        kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), number_as_written(text, key))
+
+
 def is_integer(value: Column) -> Column:
     """True for a JSON integer literal that fits a 64-bit long."""
     return value_type(value) == "BIGINT"

@@ -132,6 +132,16 @@ def logout_event_lookup(events: DataFrame) -> DataFrame:
     )
 
 
+def distinct_events(copies: DataFrame) -> DataFrame:
+    """Each event once, whatever number of archived rows and messages hold it.
+
+    Rows equal in every archived column are one event; ``first_batch_id`` is the batch
+    that brought it first.  Copies are combined before the shuffle.
+    """
+    return copies.groupBy(*S.ARCHIVE_COLUMNS).agg(
+        F.min("batch_id").alias("first_batch_id"), F.count("*").alias("copies"))
+
+
 def batch_preview(events: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows of each batch, ordered by every column ascending.
 

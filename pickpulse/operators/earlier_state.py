@@ -161,7 +161,8 @@ def _levels(epochs: DataFrame) -> int:
     return max(1, math.ceil(math.log2(most + 1)) + 1)
 
 
-def pick_lifetimes(joined: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+def pick_lifetimes(joined: DataFrame, carried: DataFrame | None = None,
+                   sums: tuple[str, ...] = ()) -> DataFrame:
     """Every held pick's birth and death batch.
 
     ``joined`` holds joined picks (user_id, batch_id, time_stamp, login_time,
@@ -170,6 +171,7 @@ def pick_lifetimes(joined: DataFrame, carried: DataFrame | None = None) -> DataF
     are carried from).  Rows are grouped to (user_id, batch_id, t, n); picks not
     later than their own batch's login never appear.  ``death_batch`` is the
     first later pick batch whose login reaches ``t`` (null: still held).
+    ``sums`` names columns of ``joined`` to add up beside the count ``n``.
     """
     # One row per (worker, login epoch): small, read by every descent step, so
     # it is materialised once in the checkpoint folder, which also cuts the
@@ -178,9 +180,9 @@ def pick_lifetimes(joined: DataFrame, carried: DataFrame | None = None) -> DataF
     epochs = _epochs(joined).checkpoint()
     born = joined.where(F.col("time_stamp") > F.col("login_time"))
     queries = born.groupBy("user_id", "login_batch", "batch_id", "time_stamp").agg(
-        F.count(F.lit(1)).alias("n")
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in sums]
     ).join(epochs.select("user_id", "login_batch", "j"), ["user_id", "login_batch"]).select(
-        "user_id", "batch_id", F.col("time_stamp").alias("t"), "n",
+        "user_id", "batch_id", F.col("time_stamp").alias("t"), "n", *sums,
         (F.col("j") + 1).alias("start"),
     )
     if carried is not None:
@@ -192,43 +194,43 @@ def pick_lifetimes(joined: DataFrame, carried: DataFrame | None = None) -> DataF
     return found.join(
         epochs.select("user_id", F.col("j").alias("pos"), F.col("f").alias("death_batch")),
         ["user_id", "pos"], "left",
-    ).select("user_id", "batch_id", "t", "n", "death_batch")
+    ).select("user_id", "batch_id", "t", "n", *sums, "death_batch")
 
 
-def held_counts_at(lifetimes: DataFrame, points: DataFrame) -> DataFrame:
-    """Held pick count at each (user_id, batch_id) of ``points``.
+def held_counts_at(lifetimes: DataFrame, points: DataFrame,
+                   sums: tuple[str, ...] = ()) -> DataFrame:
+    """Held pick count (and ``sums``) at each (user_id, batch_id) of ``points``.
 
     Births add and deaths subtract; a running sum over the worker's batches
     gives the count after any batch.
     """
-    births = lifetimes.groupBy("user_id", "batch_id").agg(F.sum("n").alias("delta"))
+    totals = ("n", *sums)
+    births = lifetimes.groupBy("user_id", "batch_id").agg(*[F.sum(c).alias(c) for c in totals])
     ends = lifetimes.where(F.col("death_batch").isNotNull()).groupBy(
         "user_id", F.col("death_batch").alias("batch_id")
-    ).agg((-F.sum("n")).alias("delta"))
-    marks = points.select("user_id", "batch_id").distinct().withColumn("delta", F.lit(0).cast("bigint"))
+    ).agg(*[(-F.sum(c)).alias(c) for c in totals])
+    places = points.select("user_id", "batch_id").distinct()
+    marks = places.select("*", *[F.lit(0).cast("bigint").alias(c) for c in totals])
     timeline = births.unionByName(ends).unionByName(marks).groupBy("user_id", "batch_id").agg(
-        F.sum("delta").alias("delta")
+        *[F.sum(c).alias(c) for c in totals]
     )
     upto = Window.partitionBy("user_id").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     held = timeline.select("user_id", "batch_id",
-                           F.sum("delta").over(upto).cast("bigint").alias("pick_count"))
-    return held.join(marks.select("user_id", "batch_id"), ["user_id", "batch_id"])
+                           *[F.sum(c).over(upto).cast("bigint").alias(c) for c in totals])
+    return held.withColumnRenamed("n", "pick_count").join(places, ["user_id", "batch_id"])
 
 
-def counts_at_logouts(events: DataFrame) -> DataFrame:
-    """``count(b)`` and ``L(b)`` for every logout row at a batch ``b`` where it exists.
+def _at_logouts(events: DataFrame, logouts: DataFrame, sums: tuple[str, ...] = ()) -> DataFrame:
+    """Add what the earlier job holds in its batch to each row of ``logouts``.
 
-    One row per logout event (repeats each give a row): user_id, batch_id,
-    logout_time, pick_count, login_time.
+    Logouts of workers without a joined pick up to then are dropped.
     """
-    joined = picks_with_login(events).select("user_id", "batch_id", "time_stamp",
-                                             "login_time", "login_batch")
-    logouts = events.where(F.col("event_type") == S.LOGGED_OUT).select(
-        "user_id", "batch_id", F.col("time_stamp").alias("logout_time")
-    )
-    held = held_counts_at(pick_lifetimes(joined), logouts)
+    joined = picks_with_login(events).select(
+        "user_id", "batch_id", "time_stamp", "login_time", "login_batch",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in sums])
+    held = held_counts_at(pick_lifetimes(joined, sums=sums), logouts, sums)
     first_pick = joined.groupBy("user_id").agg(F.min("batch_id").alias("first_pick"))
     logins = login_at_each_batch(events).select("user_id", "batch_id", "login_time")
     return (
@@ -236,7 +238,37 @@ def counts_at_logouts(events: DataFrame) -> DataFrame:
         .join(first_pick, "user_id")
         .where(F.col("batch_id") >= F.col("first_pick"))
         .join(logins, ["user_id", "batch_id"])
-        .select("user_id", "batch_id", "logout_time", "pick_count", "login_time")
+        .select("user_id", "batch_id", "logout_time", "pick_count", *sums, "login_time")
+    )
+
+
+def _logouts(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_type") == S.LOGGED_OUT).select(
+        "user_id", "batch_id", F.col("time_stamp").alias("logout_time")
+    )
+
+
+def counts_at_logouts(events: DataFrame) -> DataFrame:
+    """``count(b)`` and ``L(b)`` for every logout row at a batch ``b`` where it exists.
+
+    One row per logout event (repeats each give a row): user_id, batch_id,
+    logout_time, pick_count, login_time.
+    """
+    return _at_logouts(events, _logouts(events))
+
+
+def shift_summary(events: DataFrame) -> DataFrame:
+    """What each worker did up to each logout: session length, picks, units and final rate.
+
+    A logout stored several times gives one row; repeated picks count each time.  The
+    session length is negative when the logout's clock was behind the login's.
+    """
+    closed = _at_logouts(events, _logouts(events).distinct(), sums=("quantity",))
+    login, logout = F.col("login_time"), F.col("logout_time")
+    return closed.select(
+        "user_id", "batch_id", "logout_time", "login_time", (logout - login).alias("session_ms"),
+        "pick_count", F.col("quantity").alias("units"),
+        session_rate(F.col("pick_count"), login, logout).alias("session_rate"),
     )
 
 

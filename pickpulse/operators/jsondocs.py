@@ -32,13 +32,19 @@ def top_fields(df: DataFrame, text: str, fields: dict[str, str],
                keep: tuple[str, ...] = ()) -> DataFrame:
     """Top-level ``fields`` (JSON key -> column) of each row's JSON text.
 
-    Strings give their content, numbers and literals their text, objects and
+    Strings give their content, numbers their text as written, objects and
     arrays their JSON; an absent key, JSON null or a text that is not exactly one
     object gives null.
     """
     parsed = _parsed(df, text)
+
+    def written(key: str):
+        value = J.field(F.col("_v"), key)
+        return F.when(J.value_type(value).rlike("^(DECIMAL|DOUBLE)"),
+                      J.number_as_written(F.col(text), key)).otherwise(J.as_text(value))
+
     cols = [
-        F.when(F.col("_kind") == "object", J.as_text(J.field(F.col("_v"), key))).alias(col)
+        F.when(F.col("_kind") == "object", written(key)).alias(col)
         for key, col in fields.items()
     ]
     return parsed.select(*keep, *cols)

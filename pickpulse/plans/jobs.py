@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pickpulse import schema as S
 from pickpulse.functions.events import rejected_messages, valid_events, with_event_fields
 from pickpulse.functions.json import payload_text
-from pickpulse.operators import activity, earlier_state, jsondocs, live_state, messages, words
+from pickpulse.operators import activity, earlier_state, jsondocs, live_state, messages, reports, words
 from pickpulse.session import new_output_dir
 from pickpulse.sinks import tables as sink_tables
 from pickpulse.sinks.messages import publish, read_published
@@ -23,6 +23,12 @@ from pickpulse.sources.tables import read_keyed_latest, read_table, table_scan
 from pickpulse.sources.text import line_scan
 
 ARCHIVE = "archived_events"
+# Column order of the stored archive, which the merged history keeps.
+_HISTORY_COLUMNS = (
+    "time_stamp", "user_id", "user_name", "session_id", "event_type", "item", "order_id", "tote_id",
+    "quantity", "from_location", "from_location_zone", "from_warehouse", "order_line_num", "remarks",
+    "trolley_id", "lot", "company",
+)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +219,19 @@ def publish_keyed_partitions(spark: SparkSession, data_dir: str,
     )
 
 
+def publish_custom_partitioner(spark: SparkSession, data_dir: str,
+                               instance_id: str | None = S.DEFAULT_INSTANCE, n: int = 3,
+                               rule: messages.PartitionRule = messages.busiest_key_apart("4242")) -> DataFrame:
+    """Publish with the caller's own partition rule installed; read back with partitions.
+
+    By default the temporary workers' shared account, the busiest of all, has a partition to itself.
+    """
+    routed = messages.route_messages(read_table(spark, data_dir, "publish_requests"), instance_id)
+    target = new_output_dir(spark, "published_by_rule")
+    publish(messages.ruled_partitions(routed, rule, n), target, carry=("request_id",))
+    return read_published(spark, target).select("request_id", "topic", "key", "value", "partition")
+
+
 # --- the message log -----------------------------------------------------------
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,6 +358,29 @@ def sharded_archive_load(spark: SparkSession, data_dir: str, target: str | None
                          S.ARCHIVE_COLUMNS, ("shard_id", "sequence_number"), "sharded_pick_events", target)
 
 
+def unified_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history of the archive, the pick topic and the sharded stream, each event once.
+
+    Unusable messages of both streams go to a quarantine table with their reason.
+    """
+    topic = bus.subscribe(_messages(spark, data_dir), S.PICK_TOPIC).select(
+        "topic", F.col("kafka_partition").cast("string").alias("part"),
+        F.col("kafka_offset").cast("string").alias("position"), "value", "arrival_ts")
+    sharded = _shards(spark, data_dir).select(
+        F.col("stream_name").alias("topic"), F.col("shard_id").alias("part"),
+        F.col("sequence_number").alias("position"), F.col("data").alias("value"),
+        F.col("approx_arrival_ts").alias("arrival_ts"))
+    msgs = bus.micro_batches(_message_text(topic.unionByName(sharded)), "arrival_ts", S.LIVE_INTERVAL_MS)
+    parsed = _parsed_once(spark, msgs, "all_events", S.ARCHIVE_COLUMNS)
+    parsed.where(F.col("reason").isNotNull()).select(
+        "topic", "part", "position", "batch_id", "reason", F.col("_text").alias("text")
+    ).write.parquet(new_output_dir(spark, "all_events_quarantine"))
+    columns = (*S.ARCHIVE_COLUMNS, "batch_id")
+    usable = parsed.where(F.col("reason").isNull()).select(*columns)
+    found = activity.distinct_events(_archive(spark, data_dir).select(*columns).unionByName(usable))
+    return found.select(*_HISTORY_COLUMNS, "first_batch_id", "copies")
+
+
 # --- text ---------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,3 +485,32 @@ def session_history(spark: SparkSession, data_dir: str, target: str | None = Non
     target = target or new_output_dir(spark, "pickrate_history")
     rows.write.mode("append").parquet(target)
     return sink_tables.read_back(spark, target)
+
+
+# --- reports ---------------------------------------------------------------------------
+
+def worker_shift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's session length, picks, units and final rate at every logout."""
+    return earlier_state.shift_summary(_archive(spark, data_dir))
+
+
+def idle_worker_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5,
+                       batches: int = 20) -> DataFrame:
+    """Logged-in workers whose rate stays below a threshold for many batches in a row."""
+    return reports.idle_workers(_archive(spark, data_dir), threshold, batches)
+
+
+def late_event_report(spark: SparkSession, data_dir: str, bound_ms: int = 60_000) -> DataFrame:
+    """Late events per batch and worker, whether a wrong clock explains them, and their effect on the rate."""
+    checks = read_table(spark, data_dir, "device_clock_checks")
+    return reports.late_events(_archive(spark, data_dir), checks, bound_ms)
+
+
+def broken_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose logins, logouts or picks are missing, repeated, misplaced or misspelt."""
+    return reports.broken_sessions(_archive(spark, data_dir))
+
+
+def hourly_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate history condensed to one row per worker and hour."""
+    return reports.hourly_rates(read_table(spark, data_dir, "rate_log"))

@@ -18,7 +18,7 @@ from pickpulse.session import accept_repeated_keys, new_output_dir
 from pickpulse.sources.messages import file_stream, subscribe, union_shards
 from pickpulse.sources.tables import table_path
 from pickpulse.operators import words
-from pickpulse.streaming import live_job, session_job, text_streams
+from pickpulse.streaming import live_job, session_job, text_streams, zone_job
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,6 +86,14 @@ def sharded_rate_history_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return live_job.read_history(spark, _sharded(spark, data_dir))
 
 
+def zone_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floor board over the pick topic: picks, units and workers per zone and five minutes."""
+    root = new_output_dir(spark, "zone_board")
+    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    _await(zone_job.start(source, root, trigger={"availableNow": True}))
+    return zone_job.read_board(spark, root)
+
+
 # --- text streams ------------------------------------------------------------------
 
 def _await(query) -> None:

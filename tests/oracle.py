@@ -11,7 +11,7 @@ import duckdb
 from conftest import _norm
 
 TABLES = ("archived_events", "topic_messages", "shard_records", "rate_log",
-          "publish_requests", "text_lines", "json_docs")
+          "publish_requests", "text_lines", "json_docs", "device_clock_checks")
 
 
 def reference_sql(name: str) -> str | None:
