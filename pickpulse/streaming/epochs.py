@@ -45,7 +45,13 @@ def epoch_path(folder: str, epoch: int) -> str:
 
 
 def previous_epoch(spark: SparkSession, folder: str, epoch: int) -> int | None:
-    """The latest completed epoch before ``epoch``, if any."""
+    """The latest completed epoch before ``epoch``, if any.
+
+    Nearly always the one just before; the folder is listed only when that one left nothing.
+    """
+    fs, path = _fs_and_path(spark, os.path.join(epoch_path(folder, epoch - 1), "_SUCCESS"))
+    if fs.exists(path):
+        return epoch - 1
     earlier = [e for e in completed_epochs(spark, folder) if e < epoch]
     return earlier[-1] if earlier else None
 
@@ -75,6 +81,13 @@ def read_epochs(spark: SparkSession, folder: str, schema=None) -> DataFrame | No
     return rows.where(F.col("epoch").isin(done)).withColumn("epoch", F.col("epoch").cast("bigint"))
 
 
+def archived_events(spark: SparkSession, archive: str, epoch: int, users: DataFrame) -> DataFrame:
+    """What micro-batches before ``epoch`` archived of the given workers."""
+    rows = read_epochs(spark, archive, "user_id string, batch_id bigint, time_stamp bigint, event_type string, epoch bigint")
+    return rows.where(F.col("epoch") < epoch).join(users, "user_id", "left_semi").select(
+        "user_id", "batch_id", "time_stamp", "event_type")
+
+
 def read_latest_epoch(spark: SparkSession, folder: str, before: int | None = None,
                       schema=None) -> DataFrame | None:
     """The rows of the latest completed epoch (before ``before`` when given)."""

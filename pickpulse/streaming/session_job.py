@@ -15,7 +15,8 @@ state and the workers whose count exists; plus the open batch's own session
 events, which messages of the same batch arriving later extend.  The pruning
 and counting reuse :mod:`pickpulse.operators.earlier_state`; carried picks
 enter as births before the open batch.  Logouts of a reopened batch are scored
-again; history readers keep the latest row per id.
+again; history readers keep the latest row per id.  A worker with a message of an
+older batch, read late, is replayed from the archive instead of the carried tables.
 """
 
 from __future__ import annotations
@@ -85,8 +86,6 @@ def process_epoch(spark: SparkSession, messages: DataFrame, epoch: int,
     """Process one micro-batch of raw messages into the job's tables."""
     prev_clock, held, logins, holders, open_events = _previous(spark, cfg, epoch)
     arrival = batch_of(epoch_millis(F.col(cfg.time_col)), cfg.interval_ms)
-    if prev_clock is not None:
-        arrival = F.greatest(arrival, F.lit(prev_clock).cast("bigint"))
     msgs = messages.select(*cfg.coordinates, payload_text(F.col(cfg.value_col)).alias("_text"),
                            arrival.alias("batch_id"))
     parsed = with_event_fields(msgs, "_text").persist()
@@ -113,6 +112,13 @@ def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders, open_
     events = valid.where(F.col("event_type").isin(*S.SESSION_TYPES)).select(
         "user_id", "batch_id", "time_stamp", "event_type")
     if open_events is not None:
+        late = events.where(F.col("batch_id") < prev_clock).select("user_id").distinct().persist()
+        if not late.isEmpty():
+            # Their events change batches that were settled before: replay them from the archive.
+            events = events.unionByName(E.archived_events(spark, cfg.folder("archive"), epoch, late).where(
+                F.col("event_type").isin(*S.SESSION_TYPES)))
+            held, logins, holders, open_events = (
+                t.join(late, "user_id", "left_anti") for t in (held, logins, holders, open_events))
         events = open_events.unionByName(events)
     events = events.persist()
     cells = batch_cells(events)

@@ -3,9 +3,13 @@ give the same tables as a replay of all messages at once."""
 
 from __future__ import annotations
 
+import datetime
 import os
+import random
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,19 +20,25 @@ from pickpulse.functions.events import valid_events
 from pickpulse.functions.json import payload_text
 from pickpulse.operators import earlier_state, live_state
 from pickpulse.sources.messages import batch_of, epoch_millis, file_stream, subscribe
+from pickpulse.operators.messages import dashboard_messages
+from pickpulse.sinks.messages import read_published
 from pickpulse.streaming import live_job, session_job
 
-PARTS = 6
+PARTS = 4
 
 
-def _split_log(folder: str) -> tuple[str, list[str]]:
-    """The message log cut into arrival-ordered files with increasing times.
+def _split_log(folder: str, shuffled: bool) -> tuple[str, list[str]]:
+    """The message log cut into files with increasing times, in arrival order or shuffled.
 
-    Every cut falls between two messages of the same 5-second bucket, so the
-    10- and 15-second batches around each cut are split across micro-batches.
+    In arrival order, every cut falls between two messages of the same 5-second
+    bucket, so the 10- and 15-second batches around each cut are split across
+    micro-batches.  Shuffled, nearly every worker has late messages in every file.
     """
     table = pq.read_table(os.path.join(data_root(), folder, "topic_messages.parquet"))
     table = table.sort_by("arrival_ts")
+    if shuffled:  # two days hold enough late messages
+        arrivals = table.column("arrival_ts")
+        table = table.filter(pc.less(arrivals, pa.scalar(arrivals[0].as_py() + datetime.timedelta(days=2), arrivals.type)))
     millis = [int(t.timestamp() * 1000) for t in table.column("arrival_ts").to_pylist()]
     out = tempfile.mkdtemp(prefix="pickpulse-split-")
     step = table.num_rows // PARTS
@@ -39,6 +49,8 @@ def _split_log(folder: str) -> tuple[str, list[str]]:
             k += 1
         cuts.append(max(k, cuts[-1] + 1))
     cuts.append(table.num_rows)
+    if shuffled:
+        table = table.take(random.Random(7).sample(range(table.num_rows), table.num_rows))
     paths = []
     for i in range(PARTS):
         path = os.path.join(out, f"part-{i:03d}.parquet")
@@ -70,14 +82,15 @@ def _replay(spark, split_dir, interval, topic):
     return valid_events(msgs, "_text"), msgs.agg(F.max("batch_id")).first()[0]
 
 
-@pytest.fixture(scope="module")
-def split():
-    return _split_log("sf0.001")
+@pytest.fixture(scope="module", params=[False, True], ids=["in order", "shuffled"])
+def split(request):
+    return _split_log("sf0.001", request.param)
 
 
 def test_live_job_resumes_without_loss_or_repeats(spark, split):
     split_dir, paths = split
-    cfg = live_job.LiveJobConfig(root=tempfile.mkdtemp(prefix="pickpulse-job-"))
+    root = tempfile.mkdtemp(prefix="pickpulse-job-")
+    cfg = live_job.LiveJobConfig(root=root, bus_format="parquet", bus_target=os.path.join(root, "bus"))
     _stream_in_two_runs(spark, paths, live_job.start, cfg, S.PICK_TOPIC)
     events, clock = _replay(spark, split_dir, S.LIVE_INTERVAL_MS, S.PICK_TOPIC)
     assert_same_rows(rows_of(live_job.read_current(spark, cfg)),
@@ -85,8 +98,12 @@ def test_live_job_resumes_without_loss_or_repeats(spark, split):
     expected_history = live_state.rate_history(events, last=clock).select(
         "uid", "user_id", "batch_id", "pick_rate", "time_stamp")
     assert_same_rows(rows_of(live_job.read_history(spark, cfg)), rows_of(expected_history))
-    archived = live_job.read_archive(spark, cfg)
-    assert archived.count() == events.count()
+    archived = live_job.read_archive(spark, cfg).groupBy("batch_id").count()
+    assert_same_rows(rows_of(archived), rows_of(events.groupBy("batch_id").count()))
+    expected_feed = rows_of(dashboard_messages(live_state.rate_history(events, last=clock)))
+    assert_same_rows(rows_of(live_job.read_dashboard(spark, cfg)), expected_feed)
+    sent = rows_of(read_published(spark, cfg.bus_target).select("topic", "key", "value"))
+    assert not expected_feed - sent  # the bus also got rates that were corrected later
 
 
 def test_session_job_resumes_without_loss_or_repeats(spark, split):
