@@ -41,11 +41,7 @@ def char_counts(lines: DataFrame, threshold: int = 2, line: str = "line") -> Dat
 
 
 def bucket_counts(lines: DataFrame, time_col: str, slide_ms: int, line: str = "line") -> DataFrame:
-    """Token counts per tumbling ``slide_ms`` bucket: ``bucket`` (start), ``word``, ``count``.
-
-    Works on tables and streams (a streaming aggregation keeps one row per
-    bucket and word).
-    """
+    """Token counts per tumbling ``slide_ms`` bucket: ``bucket`` (start), ``word``, ``count``."""
     words = lines.select(F.col(time_col), F.explode(tokens(F.col(line))).alias("word"))
     bucket = F.window(time_col, f"{slide_ms} milliseconds").start
     return words.groupBy(bucket.alias("bucket"), "word").agg(F.count(F.lit(1)).alias("count"))

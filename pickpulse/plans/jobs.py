@@ -71,7 +71,7 @@ def rate_history_replay(spark: SparkSession, data_dir: str, target: str | None =
     history = live_state.rate_history(_archive(spark, data_dir))
     target = target or new_output_dir(spark, "rate_history")
     sink_tables.write_batches(history, target, S.LIVE_INTERVAL_MS)
-    return sink_tables.read_back(spark, target).select(
+    return sink_tables.read_batches(spark, target).select(
         "uid", "user_id", "batch_id", "pick_count", "login_time", "pick_rate", "time_stamp"
     )
 
@@ -81,7 +81,7 @@ def current_rate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     current = live_state.current_rates(_archive(spark, data_dir))
     target = new_output_dir(spark, "current_pick_rate")
     sink_tables.write_keyed(current, target, ["user_id"])
-    return sink_tables.read_back(spark, target)
+    return sink_tables.read_keyed(spark, target)
 
 
 # --- activity summaries ------------------------------------------------------
@@ -101,7 +101,7 @@ def pick_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = activity.pick_count_table(_archive(spark, data_dir))
     target = new_output_dir(spark, "users")
     sink_tables.write_keyed(counts, target, ["user_id"])
-    return sink_tables.read_back(spark, target)
+    return sink_tables.read_keyed(spark, target)
 
 
 def login_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def login_table(spark: SparkSession, data_dir: str) -> DataFrame:
     logins = activity.login_table(_archive(spark, data_dir))
     target = new_output_dir(spark, "user_login")
     sink_tables.write_keyed(logins, target, ["user_id"])
-    return sink_tables.read_back(spark, target)
+    return sink_tables.read_keyed(spark, target)
 
 
 def event_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def current_rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                 ["pick_rate", "time_stamp"])
     target = new_output_dir(spark, "current_pick_rate")
     sink_tables.write_keyed(current, target, ["user_id"])
-    return sink_tables.read_back(spark, target).select("user_id", "pick_rate", "time_stamp")
+    return sink_tables.read_keyed(spark, target).select("user_id", "pick_rate", "time_stamp")
 
 
 def read_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +315,7 @@ def _archive_load(spark: SparkSession, raw: DataFrame, time_col: str, interval_m
     events = parsed.where(F.col("reason").isNull()).select(*columns, "batch_id")
     target = target or new_output_dir(spark, name)
     sink_tables.write_batches(events, target, interval_ms)
-    return sink_tables.read_back(spark, target).select(*columns, "batch_id")
+    return sink_tables.read_batches(spark, target).select(*columns, "batch_id")
 
 
 def event_archive_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -484,7 +484,7 @@ def session_history(spark: SparkSession, data_dir: str, target: str | None = Non
     rows = earlier_state.session_history(_archive(spark, data_dir))
     target = target or new_output_dir(spark, "pickrate_history")
     rows.write.mode("append").parquet(target)
-    return sink_tables.read_back(spark, target)
+    return spark.read.parquet(target)
 
 
 # --- reports ---------------------------------------------------------------------------

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 
 from pickpulse import schema as S
 from pickpulse.session import accept_repeated_keys, new_output_dir
-from pickpulse.sources.messages import file_stream, subscribe, union_shards
+from pickpulse.sources.messages import file_stream, subscribe
 from pickpulse.sources.tables import table_path
 from pickpulse.operators import words
 from pickpulse.streaming import live_job, session_job, text_streams, zone_job
 
 
+#: Most files of a stored log that one micro-batch takes.
+FILES_PER_TRIGGER = 256
+
+
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     accept_repeated_keys(spark)
-    return file_stream(spark, path, spark.read.parquet(path).schema)
+    return file_stream(spark, path, spark.read.parquet(path).schema, FILES_PER_TRIGGER)
 
 
 def run_live_job(spark: SparkSession, source: DataFrame, cfg: live_job.LiveJobConfig) -> None:
@@ -43,21 +47,14 @@ def _live(spark: SparkSession, data_dir: str, instance_id=None) -> live_job.Live
     return cfg
 
 
-def sharded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stream per shard of the stored sharded stream, unioned (duplicates kept)."""
-    path = table_path(data_dir, "shard_records")
-    shards = [r[0] for r in spark.read.parquet(path).select("shard_id").distinct().collect()]
-    stream = _table_stream(spark, data_dir, "shard_records")
-    return union_shards([stream.where(F.col("shard_id") == s) for s in sorted(shards)])
-
-
 def _sharded(spark: SparkSession, data_dir: str, instance_id=None) -> live_job.LiveJobConfig:
     cfg = live_job.LiveJobConfig(
         root=new_output_dir(spark, "sharded_job"), interval_ms=S.SHARDED_INTERVAL_MS,
         time_col="approx_arrival_ts", value_col="data",
         coordinates=("shard_id", "sequence_number"), instance_id=instance_id,
     )
-    run_live_job(spark, sharded_stream(spark, data_dir), cfg)
+    # one scan brings all shards, those that appear later too
+    run_live_job(spark, _table_stream(spark, data_dir, "shard_records"), cfg)
     return cfg
 
 
@@ -117,26 +114,26 @@ def comma_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of comma-separated tokens over the note lines, as a stream."""
     root = new_output_dir(spark, "comma_word_counts")
     out = os.path.join(root, "counts")
-    counts = text_streams.comma_token_counts(_table_stream(spark, data_dir, "text_lines"))
-    _await(text_streams.start_upserts(counts, out, os.path.join(root, "_checkpoint")))
-    return text_streams.read_upserts(spark, out, ["word"], ["word", "count"],
-                                     "word string, count bigint")
+    _await(text_streams.start_counts(
+        _table_stream(spark, data_dir, "text_lines"), lambda lines: words.word_counts(lines, sep=","),
+        out, os.path.join(root, "_checkpoint"), trigger={"availableNow": True}))
+    return text_streams.read_counts(spark, out, "word string")
 
 
 def sliding_word_counts(spark: SparkSession, data_dir: str, length_ms: int = 600_000,
                         slide_ms: int = 2_000) -> DataFrame:
     """Word counts per sliding ten-minute window of note lines, streamed by write time.
 
-    The stream keeps one count per (two-second bucket, word) in Spark's state
-    store; the sliding windows are built from those counts when read.
+    Each micro-batch stores its counts per two-second bucket and word; the sliding
+    windows are built from those when read.
     """
     root = new_output_dir(spark, "sliding_word_counts")
     out = os.path.join(root, "buckets")
-    buckets = words.bucket_counts(_table_stream(spark, data_dir, "text_lines"), "written_at",
-                                  slide_ms)
-    _await(text_streams.start_upserts(buckets, out, os.path.join(root, "_checkpoint")))
-    stored = text_streams.read_upserts(spark, out, ["bucket", "word"], ["bucket", "word", "count"],
-                                       "bucket timestamp, word string, count bigint")
+    _await(text_streams.start_counts(
+        _table_stream(spark, data_dir, "text_lines"),
+        lambda lines: words.bucket_counts(lines, "written_at", slide_ms),
+        out, os.path.join(root, "_checkpoint"), trigger={"availableNow": True}))
+    stored = text_streams.read_counts(spark, out, "bucket timestamp, word string")
     return words.spread_to_windows(stored, length_ms, slide_ms)
 
 

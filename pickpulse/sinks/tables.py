@@ -1,63 +1,49 @@
-"""Idempotent table writers.
+"""Table writers that can be rerun: a repeated batch or job never duplicates rows.
 
-Every writer can be rerun: a partitioned write replaces only the partitions it
-produces (dynamic partition overwrite), and a keyed table is rewritten whole, so
-repeating a batch or a job never duplicates rows.
+Each write is a run of its own (see :mod:`pickpulse.sinks.runs`), so tables are read with the
+readers below: a keyed table is its latest run, a batch table takes every batch from the latest run that wrote it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...],
-                      fmt: str = "parquet") -> None:
-    """Write ``df`` under ``path``, replacing just the partitions present in ``df``.
-
-    Rows are rebalanced by partition first: small partitions get one file, large
-    ones are split over several tasks.
-    """
-    cols = list(partition_by)
-    (df.hint("rebalance", *cols).write.format(fmt)
-       .option("partitionOverwriteMode", "dynamic")
-       .mode("overwrite").partitionBy(*cols).save(path))
+from pickpulse.sinks.runs import finished_runs, new_run
 
 
 def write_batches(df: DataFrame, path: str, interval_ms: int) -> None:
     """Write rows keyed by ``batch_id``, replacing exactly the batches present in ``df``.
 
-    Folders are dates, so the other batches of a date that the table holds already
-    are written again beside the new ones.
+    Folders are dates.  Rows are rebalanced by date first: small dates get one file, large
+    ones are split over several tasks.
     """
     dated = df.withColumn("batch_date", batch_date(F.col("batch_id"), interval_ms))
-    try:
-        stored = df.sparkSession.read.parquet(path)
-    except AnalysisException:  # no table yet
-        write_partitioned(dated, path, ["batch_date"])
-        return
-    new = dated.select("batch_date", "batch_id").distinct().persist()
-    others = stored.join(new.select("batch_date").distinct(), "batch_date", "left_semi").join(
-        new, ["batch_date", "batch_id"], "left_anti")
-    write_partitioned(dated.unionByName(others.select(*dated.columns)), path, ["batch_date"])
-    new.unpersist()
-
-
-def write_keyed(df: DataFrame, path: str, key: list[str] | tuple[str, ...],
-                fmt: str = "parquet") -> None:
-    """Write a table with one row per ``key``, clustered and sorted by key.
-
-    The whole table is replaced, so a rerun leaves it unchanged.
+    dated.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(new_run(df.sparkSession, path))
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The table as its latest runs left it.
+
+    Which run holds a batch is read from the column ``batch_id`` alone, and only if there
+    are several runs.
     """
-    cols = list(key)
-    (df.repartition(*cols).sortWithinPartitions(*cols)
-       .write.format(fmt).mode("overwrite").save(path))
+    runs = [number for _, number in finished_runs(spark, path)]
+    rows = spark.read.parquet(path).where(F.col("run").isin(runs))
+    if len(runs) > 1:
+        latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
+        rows = rows.join(latest, ["batch_id", "run"], "left_semi")
+    return rows.drop("run")
+
+
+def write_keyed(df: DataFrame, path: str, key: list[str] | tuple[str, ...]) -> None:
+    """Write a table with one row per ``key``, clustered and sorted by key, in place of the one before."""
+    df.repartition(*key).sortWithinPartitions(*key).write.parquet(new_run(df.sparkSession, path))
 
 
-def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by these writers."""
-    return spark.read.format(fmt).load(path)
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed table as last written."""
+    return spark.read.parquet(finished_runs(spark, path)[-1][0])
 
 
 def batch_date(batch_id, interval_ms: int):

@@ -4,9 +4,9 @@ A streaming job that needs every worker – not only those with new events – i
 every batch keeps a small table per worker between micro-batches.  Each
 micro-batch (epoch) ``N`` reads the table written by the latest completed epoch
 before ``N``, and writes its own table and outputs under ``epoch=N``.  Spark
-replays an interrupted epoch with the same id and the same input, and the
-replay overwrites that epoch's folders, so outputs are neither lost nor
-repeated.
+replays an interrupted epoch with the same id and the same input; the replay is a
+new run (see :mod:`pickpulse.sinks.runs`) that takes the place of the first, so outputs
+are neither lost nor repeated.
 """
 
 from __future__ import annotations
@@ -17,68 +17,56 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_EPOCH_DIR = re.compile(r"^epoch=(\d+)$")
+from pickpulse.sinks.runs import finished_runs, new_run
 
+_EPOCH = re.compile(r"/epoch=(\d+)/run=\d+$")
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
 
-
-def completed_epochs(spark: SparkSession, folder: str) -> list[int]:
-    """Epoch ids under ``folder`` whose write finished (``_SUCCESS`` present)."""
-    fs, root = _fs_and_path(spark, folder)
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        match = _EPOCH_DIR.match(status.getPath().getName())
-        if match and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            done.append(int(match.group(1)))
-    return sorted(done)
-
-
-def epoch_path(folder: str, epoch: int) -> str:
-    return os.path.join(folder, f"epoch={epoch}")
+def completed_epochs(spark: SparkSession, folder: str, epoch: int | str = "*") -> dict[int, tuple[str, int]]:
+    """(folder, number) of the run that counts, for each completed epoch (or for one), in order."""
+    runs = finished_runs(spark, os.path.join(folder, f"epoch={epoch}"))
+    latest = {int(_EPOCH.search(path)[1]): (path, number) for path, number in runs}
+    return dict(sorted(latest.items()))
 
 
 def previous_epoch(spark: SparkSession, folder: str, epoch: int) -> int | None:
     """The latest completed epoch before ``epoch``, if any.
 
-    Nearly always the one just before; the folder is listed only when that one left nothing.
+    Nearly always the one just before; all are listed only when that one left nothing.
     """
-    fs, path = _fs_and_path(spark, os.path.join(epoch_path(folder, epoch - 1), "_SUCCESS"))
-    if fs.exists(path):
+    if completed_epochs(spark, folder, epoch - 1):
         return epoch - 1
-    earlier = [e for e in completed_epochs(spark, folder) if e < epoch]
-    return earlier[-1] if earlier else None
+    return max((e for e in completed_epochs(spark, folder) if e < epoch), default=None)
+
+
+def write_epoch(df: DataFrame, folder: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the output of one epoch, in place of what an interrupted try left."""
+    run = new_run(df.sparkSession, os.path.join(folder, f"epoch={epoch}"))
+    df.write.partitionBy(*partition_by).parquet(run)
 
 
-def write_epoch(df: DataFrame, folder: str, epoch: int,
-                partition_by: tuple[str, ...] = ()) -> None:
-    """Write (or, on replay, overwrite) the output of one epoch."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(epoch_path(folder, epoch))
+def read_epoch(spark: SparkSession, folder: str, epoch: int, schema) -> DataFrame:
+    """The rows of one completed epoch."""
+    return spark.read.schema(schema).parquet(completed_epochs(spark, folder, epoch)[epoch][0])
 
 
 def read_epochs(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:
     """Every completed epoch's rows of an output folder, with an ``epoch`` column.
 
-    One read of the folder: ``epoch=N`` sub-folders become a partition column,
-    and only completed epochs are kept, by partition pruning.
+    One read of the folder: ``epoch=N`` and ``run=N`` become partition columns, and
+    only the runs that count are kept, by partition pruning.
     """
     done = completed_epochs(spark, folder)
     if not done:
         return None
-    reader = spark.read.option("basePath", folder)
-    if schema is not None:
-        reader = reader.schema(schema)
-    rows = reader.parquet(folder)
-    return rows.where(F.col("epoch").isin(done)).withColumn("epoch", F.col("epoch").cast("bigint"))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    first = [e for e, (_, run) in done.items() if run == 0]
+    counts = F.col("epoch").isin(first) & (F.col("run") == 0)
+    for epoch, (_, run) in done.items():
+        if run:
+            counts |= (F.col("epoch") == epoch) & (F.col("run") == run)
+    rows = reader.parquet(folder).where(counts).drop("run")
+    return rows.withColumn("epoch", F.col("epoch").cast("bigint"))
 
 
 def archived_events(spark: SparkSession, archive: str, epoch: int, users: DataFrame) -> DataFrame:
@@ -88,13 +76,7 @@ def archived_events(spark: SparkSession, archive: str, epoch: int, users: DataFr
         "user_id", "batch_id", "time_stamp", "event_type")
 
 
-def read_latest_epoch(spark: SparkSession, folder: str, before: int | None = None,
-                      schema=None) -> DataFrame | None:
-    """The rows of the latest completed epoch (before ``before`` when given)."""
+def read_latest_epoch(spark: SparkSession, folder: str, schema) -> DataFrame | None:
+    """The rows of the latest completed epoch."""
     done = completed_epochs(spark, folder)
-    if before is not None:
-        done = [e for e in done if e < before]
-    if not done:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(epoch_path(folder, done[-1]))
+    return read_epoch(spark, folder, max(done), schema) if done else None

@@ -74,7 +74,7 @@ def _previous(spark: SparkSession, cfg: SessionJobConfig, epoch: int):
         return None, None, None, None, None
 
     def load(name, schema):
-        return spark.read.schema(schema).parquet(E.epoch_path(cfg.folder(name), prev))
+        return E.read_epoch(spark, cfg.folder(name), prev, schema)
 
     clock = load("clock", CLOCK).first()["clock"]
     return (clock, load("held", HELD), load("logins", LOGINS), load("holders", HOLDERS),
@@ -215,7 +215,7 @@ def start(source: DataFrame, cfg: SessionJobConfig, checkpoint: str,
 
 def read_user_rates(spark: SparkSession, cfg: SessionJobConfig) -> DataFrame:
     """The user rate table as of the latest completed micro-batch."""
-    latest = E.read_latest_epoch(spark, cfg.folder("user_rates"), schema=RATES)
+    latest = E.read_latest_epoch(spark, cfg.folder("user_rates"), RATES)
     return latest if latest is not None else spark.createDataFrame([], RATES)
 
 

@@ -1,51 +1,39 @@
 """Streaming text jobs: the echo job and running word counts.
 
-Running counts are Spark streaming aggregations (the state lives in Spark's
-state store) in update mode: every micro-batch emits the rows whose count
-changed, and ``foreachBatch`` stores them under the micro-batch's id.  The
-latest row per key across micro-batches is the running result; a replayed
-micro-batch overwrites its own rows.
+A word count stores each micro-batch's own counts and adds them up when read, so there
+is no state to keep in memory and no line is too late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickpulse.functions.json import payload_text
-from pickpulse.functions.tokens import tokens
 from pickpulse.sources.messages import batch_of, epoch_millis, subscribe
 from pickpulse.streaming import epochs as E
 
 
-def start_upserts(updates: DataFrame, folder: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Store each micro-batch's changed aggregate rows under its epoch."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda df, epoch: E.write_epoch(df, folder, epoch)
+def start_counts(lines: DataFrame, count: Callable[[DataFrame], DataFrame], folder: str,
+                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store what ``count`` finds in each micro-batch: key columns and ``count``."""
+    writer = lines.writeStream.foreachBatch(
+        lambda df, epoch: E.write_epoch(count(df), folder, epoch)
     ).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
 
 
-def read_upserts(spark: SparkSession, folder: str, key: list[str], columns: list[str],
-                 empty_schema: str) -> DataFrame:
-    """Latest stored row per key over all completed micro-batches."""
-    rows = E.read_epochs(spark, folder)
+def read_counts(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Counts per key over all completed micro-batches; ``key`` lists its columns with their types."""
+    schema = f"{key}, count bigint"
+    rows = E.read_epochs(spark, folder, schema)
     if rows is None:
-        return spark.createDataFrame([], empty_schema)
-    latest = rows.groupBy(*key).agg(
-        F.max(F.struct("epoch", *[c for c in columns if c not in key])).alias("_r")
-    )
-    return latest.select(*key, *[F.col("_r")[c].alias(c) for c in columns if c not in key]) \
-        .select(*columns)
-
-
-def comma_token_counts(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Running counts of comma-separated tokens (a streaming aggregation)."""
-    words = lines.select(F.explode(tokens(F.col(line), ",")).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        rows = spark.createDataFrame([], schema)
+    names = [c for c in rows.columns if c not in ("count", "epoch")]
+    return rows.groupBy(*names).agg(F.sum("count").alias("count"))
 
 
 def echo_candidates(messages: DataFrame, topics: str, interval_ms: int, n: int = 10) -> DataFrame:

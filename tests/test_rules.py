@@ -6,7 +6,8 @@ from pickpulse.functions import json as J
 from pickpulse.functions.tokens import tokens
 from pickpulse.operators.jsondocs import json_field_sum
 from pickpulse.operators.messages import assign_partition
-from pickpulse.sinks.tables import write_batches
+from pickpulse.sinks.tables import read_batches, read_keyed, write_batches, write_keyed
+from pickpulse.streaming import epochs
 
 
 def test_exactly_one_json_value(spark):
@@ -41,5 +42,23 @@ def test_rerun_replaces_its_own_batches_only(spark, tmp_path):
     target, schema = str(tmp_path / "table"), "batch_id long, x string"
     write_batches(spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (9000, "d")], schema), target, 15_000)
     write_batches(spark.createDataFrame([(1, "new")], schema), target, 15_000)
-    found = spark.read.parquet(target).select("batch_id", "x").collect()
+    (tmp_path / "table" / "run=2").mkdir()  # a run that broke off before it wrote a row
+    found = read_batches(spark, target).select("batch_id", "x").collect()
     assert sorted(map(tuple, found)) == [(1, "new"), (2, "b"), (2, "c"), (9000, "d")]
+
+
+def test_keyed_table_is_the_last_finished_write(spark, tmp_path):
+    target = str(tmp_path / "table")
+    for rows in ([(1, "a"), (2, "b")], [(2, "c")]):
+        write_keyed(spark.createDataFrame(rows, "k long, x string"), target, ["k"])
+    (tmp_path / "table" / "run=2").mkdir()
+    assert [tuple(r) for r in read_keyed(spark, target).collect()] == [(2, "c")]
+
+
+def test_replayed_epoch_counts_once(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    for epoch, x in ((0, "a"), (1, "first try"), (1, "b"), (2, "c")):
+        epochs.write_epoch(spark.createDataFrame([(x,)], "x string"), folder, epoch)
+    assert sorted(map(tuple, epochs.read_epochs(spark, folder).collect())) == [("a", 0), ("b", 1), ("c", 2)]
+    assert epochs.previous_epoch(spark, folder, 2) == 1 and epochs.previous_epoch(spark, folder, 9) == 2
+    assert epochs.previous_epoch(spark, folder, 0) is None

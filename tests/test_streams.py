@@ -53,6 +53,15 @@ def test_sharded_stream_equals_replay(spark, folder):
     assert_same_rows(rows_of(streams.pick_rate_sharded_stream(spark, folder)), rows_of(expected))
 
 
+def test_sharded_history_stream_equals_replay(spark, folder):
+    events, clock = _replayed_events(spark, folder, "shard_records", "data",
+                                     "approx_arrival_ts", S.SHARDED_INTERVAL_MS)
+    expected = live_state.rate_history(events, S.SHARDED_INTERVAL_MS, last=clock).select(
+        "uid", "user_id", "batch_id", "pick_rate", "time_stamp")
+    found = streams.sharded_rate_history_stream(spark, folder)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 def test_session_stream_equals_replay(spark, folder):
     from pickpulse.operators import earlier_state
     events, clock = _replayed_events(spark, folder, "topic_messages", "value", "arrival_ts",
