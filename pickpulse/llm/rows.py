@@ -1,4 +1,4 @@
-"""Row helpers shared by the corpus operators: folds and bounded training samples."""
+"""Row helpers shared by the corpus operators: folds, bounded training samples, row keys and numbers."""
 
 from __future__ import annotations
 
@@ -24,6 +24,11 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(share < int((1 << 30) * (rows / total)))
 
 
+def whole_row(df: DataFrame, *without: str) -> Column:
+    """All columns of `df` but those named, as one struct, so that working columns can't clash with them."""
+    return F.struct(*(F.col(f"`{name}`") for name in df.columns if name not in without))
+
+
 def row_key(key: str, text: str) -> Column:
     """Text that is equal for repeated rows only: the key and a hash of the text; never null."""
     return F.concat_ws(":", F.coalesce(F.col(key).cast("string"), F.lit("-")), F.xxhash64(F.col(text)).cast("string"))

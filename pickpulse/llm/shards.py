@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickpulse.llm.rows import numbered
+from pickpulse.llm.rows import numbered, whole_row
 
 #: Hashes have KEY_BITS bits; every round settles STEP of them, so it has 2 ** STEP probes per splitter.
 KEY_BITS, STEP = 56, 8
@@ -64,9 +64,12 @@ def shard(df: DataFrame, shards: int, weight: Column, group: Column, key: Column
     The shards' total weights differ from their mean by about `tolerance` of it, or by the
     row at a boundary. Rows of equal `group` lie in one shard or, where their weight doesn't allow
     that, in consecutive ones. Rows of equal group and key stay together. `weight` is a
-    positive integer. Null groups are one group. An empty table gives an empty result.
+    positive integer. Columns named shard or slot are replaced. Null groups are one group. An empty table gives an empty result.
     """
-    ranked = df.withColumns({"_weight": weight.cast("long"), "_group_at": _hash(group), "_key_at": _hash(key, F.lit("key"))})
+    ranked = df.select(
+        whole_row(df, "shard", "slot").alias("row"),
+        weight.cast("long").alias("_weight"), _hash(group).alias("_group_at"), _hash(key, F.lit("key")).alias("_key_at"),
+    )
     rows = ranked.select("_weight", "_group_at", "_key_at", F.lit(0).alias("_all")).persist()
     total = int(rows.agg(F.coalesce(F.sum("_weight"), F.lit(0))).first()[0])
     slack = int(tolerance * total / shards)
@@ -78,4 +81,4 @@ def shard(df: DataFrame, shards: int, weight: Column, group: Column, key: Column
     rows.unpersist()
     above = [(F.col("_group_at") > group_at) | ((F.col("_group_at") == group_at) & (F.col("_key_at") > key_at)) for group_at, key_at in cuts]
     dealt = ranked.withColumn("shard", sum((a.cast("int") for a in above), F.lit(0)))
-    return numbered(dealt, "shard", ["_group_at", "_key_at"], "slot").drop("_weight", "_group_at", "_key_at")
+    return numbered(dealt, "shard", ["_group_at", "_key_at"], "slot").select("row.*", "shard", "slot")

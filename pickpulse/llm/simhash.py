@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpulse.llm.components import components
-from pickpulse.llm.words import in_slices
 
 BITS, SEED = 64, 42
 
