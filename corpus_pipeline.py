@@ -11,35 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpulse.llm import decontamination, jobs, language, packing, simhash, toxicity
-from pickpulse.llm.rows import row_key
+from pickpulse.llm.rows import row_key, whole_row
 from pickpulse.session import new_output_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the toxicity model, fitted on the folder's labels, doesn't flag."""
-    scored = toxicity.score(docs, jobs.toxicity_model(spark, folder), into="_toxicity")
-    return scored.where(F.col("_toxicity") < jobs.LEAST_SCORE).select(*docs.columns)
+    scored = toxicity.score(docs.select(whole_row(docs).alias("doc")), jobs.toxicity_model(spark, folder), text="doc.text")
+    return scored.where(F.col("toxicity") < jobs.LEAST_SCORE).select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose text has a recognisable language."""
-    found = language.detect(docs, jobs.language_model(spark, folder), into="_language")
-    return found.where(F.col("_language.name") != language.UNKNOWN).select(*docs.columns)
+    found = language.detect(docs.select(whole_row(docs).alias("doc")), jobs.language_model(spark, folder), text="doc.text")
+    return found.where(F.col("language.name") != language.UNKNOWN).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the least doc_id, once."""
     prints = simhash.fingerprints(docs.select("doc_id", "text", row_key("doc_id", "text").alias("row")), shingle=3).drop("text").checkpoint()
-    first = simhash.groups(prints, radius=2).groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("_row"))
-    kept = docs.withColumn("_row", row_key("doc_id", "text")).join(first.select("_row"), "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).select(*docs.columns)
+    first = simhash.groups(prints, radius=2).groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
+    keyed = docs.select(whole_row(docs).alias("doc"), row_key("doc_id", "text").alias("row"))
+    return keyed.join(first.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents of which benchmark passages make up a twentieth or more."""
     found = decontamination.overlaps(docs, jobs.read(spark, folder, "benchmark"))
-    bad = found.where(decontamination.contaminated()).select(F.col("row_key").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key("doc_id", "text")).join(bad, "_row", "left_anti").select(*docs.columns)
+    bad = found.where(decontamination.contaminated()).select("row_key").distinct()
+    keyed = docs.select(whole_row(docs).alias("doc"), row_key("doc_id", "text").alias("row_key"))
+    return keyed.join(bad, "row_key", "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
