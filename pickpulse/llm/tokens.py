@@ -3,11 +3,13 @@
 Byte-level BPE never merges across the start of a white-space run, nor between a letter or digit
 and a full stop, so a text cut at such places has the ids of its parts. Each distinct word
 is encoded once, by the tokenizers library, and the texts' ids are gathered from there.
+Texts that hold an added token of the file, such as an end-of-text mark, are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -41,11 +43,13 @@ class Encoder:
         # Spark runs a task per core already; the library's threads would each hold memory of their own
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.size, self.remembered = self.tokenizer.get_vocab_size(), remembered
         self.opens = np.zeros(self.size, dtype=bool)
         for token, at in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.opens[at] = token.startswith("Ġ")  # how byte-level vocabularies write a space
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # a space after other white space may not be a cut, and an added token has an id of its own
+        self.uncut = "|".join([_SPACE + " ", *added])
         self._forget()
 
     def _forget(self) -> None:
@@ -104,12 +108,11 @@ class Encoder:
         return pool, np.cumsum(length) - length, length
 
     def encode(self, texts: pa.Array) -> Encoded:
-        """Ids of whole texts without special tokens; a null text is empty."""
+        """Ids of whole texts, none added before or after them; a null text is empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if not len(texts):
             return Encoded(np.zeros(0, np.uint32), np.zeros(1, np.int64))
-        # a space after other white space may not be a cut
-        odd = pc.match_substring_regex(texts, _SPACE + " ").to_numpy(zero_copy_only=False).astype(bool)
+        odd = pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False).astype(bool)
         pieces = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
         bounds, flat = pieces.offsets.to_numpy(), pieces.flatten()
         bounds = bounds - bounds[0] if len(bounds) else np.zeros(1, np.int64)

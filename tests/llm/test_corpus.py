@@ -34,11 +34,12 @@ def empty(spark):
 
 def test_encoder_equals_the_library():
     texts = [t or "" for t in ODD] + ["a. b., c!?", "it's  'll", " \n a", "a \n b\x85 c  d", "é, 1. ².", "end ", "\t\tx"]
+    texts += ["a <|endoftext|> b", "a<|endoftext|>, b <|endoftext|>", "<|endoftext|>", "<|endoftext |>"]
     found = Encoder(BPE, remembered=3).encode(pa.array(texts))
     plain = Tokenizer.from_file(BPE)
-    plain.encode_special_tokens = True
     for i, text in enumerate(texts):
         assert found.ids[found.bounds[i] : found.bounds[i + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert 50256 in found.ids
 
 
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
