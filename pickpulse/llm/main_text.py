@@ -7,8 +7,10 @@ for Data Mining"). Branches of low importance are the site's frame, and are cut
 
 A branch can also say itself that it's no article: by its element (`nav`, `footer`, `form`) or by a
 word of its class, id or role ("sidebar", "advert"). Such branches weigh nothing, since rotating
-adverts and related links vary as much as articles do. With few pages of a host the tree knows little, and
-importance leans towards keeping.
+adverts and related links vary as much as articles do. From five pages of a host on the tree cuts
+what they share; with fewer it knows too little. A text that nearly all pages have at the same place is
+cut alone, as a notice may stand in the same kind of element as the article; what stands in an `article`
+element is spared that.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Elements that never hold the article's text.
@@ -48,8 +50,11 @@ ENDS = {
 BARRIERS = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "blockquote"}
 #: Between the words of a class name such as "side-bar_top" or "shareButtons".
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: A branch is cut below this importance. Each host starts with this many pages' worth of full importance.
-LEAST_IMPORTANCE, PRIOR_PAGES = 0.2, 10
+#: A branch is cut below this importance. Each host starts with this many pages' worth of full importance,
+#: so that a branch alike on all pages is cut from the fifth page on.
+LEAST_IMPORTANCE, PRIOR_PAGES = 0.2, 1
+#: A text is cut if it stands on this share of a host's pages, and on so many.
+COMMON_SHARE, COMMON_PAGES = 0.9, 5
 
 
 def _frames(tag: str, attrs: list[tuple[str, str | None]], inside: list[str]) -> bool:
@@ -127,21 +132,31 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return page.blocks
 
 
-def _importance(parsed: DataFrame) -> DataFrame:
-    """(host, branch, importance): the site style trees of all hosts, one row per branch."""
+def _place(block: Column) -> Column:
+    """A text at its branch, as a number."""
+    return F.xxhash64(block["branch"], block["text"])
+
+
+def _frames_of_hosts(parsed: DataFrame) -> DataFrame:
+    """(host, cut, common): branches of low importance in the host's site style tree, and texts that nearly all its pages have."""
     pages = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    texts = parsed.select("host", F.explode("page.blocks").alias("b")).select("host", "b.branch", F.lit("content").alias("kind"), F.xxhash64("b.text").alias("value"))
+    once = F.array_distinct(F.transform("page.blocks", lambda b: F.struct(b["branch"].alias("branch"), _place(b).alias("value"))))
+    texts = parsed.select("host", F.explode(once).alias("b")).select("host", "b.branch", F.lit("content").alias("kind"), "b.value")
     styles = parsed.select("host", F.explode("page.styles").alias("b")).select("host", "b.branch", F.lit("style").alias("kind"), F.col("b.blocks").cast("long").alias("value"))
     n, total = F.col("count"), F.sum("count")
-    spread = (
-        texts.union(styles).groupBy("host", "branch", "kind", "value").count()
-        .groupBy("host", "branch", "kind").agg((F.sum(n * F.log(n.cast("double"))) / total).alias("repeats"), F.log(total.cast("double")).alias("most"))
-    )
+    counts = texts.union(styles).groupBy("host", "branch", "kind", "value").count()
+    spread = counts.groupBy("host", "branch", "kind").agg((F.sum(n * F.log(n.cast("double"))) / total).alias("repeats"), F.log(total.cast("double")).alias("most"))
     room = F.log(F.greatest(F.col("pages"), F.lit(2)).cast("double"))
     # texts: how far from standing on every page; styles: how far from all pages being alike
     own = F.when(F.col("kind") == "content", 1 - F.least(F.col("repeats") / room, F.lit(1.0))).otherwise((F.col("most") - F.col("repeats")) / room)
     mean = spread.join(pages, "host").groupBy("host", "branch").agg(F.avg(own).alias("own"), F.first("pages").alias("pages"))
-    return mean.select("host", "branch", ((F.col("own") * F.col("pages") + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)).alias("importance"))
+    importance = (F.col("own") * F.col("pages") + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)
+    cut = mean.where(importance < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("branch").alias("cut"))
+    loose = (F.col("kind") == "content") & ~F.col("branch").rlike("/article([./]|$)")
+    often = counts.where(loose & (n >= COMMON_PAGES)).join(pages, "host").where(n >= COMMON_SHARE * F.col("pages"))
+    common = often.groupBy("host").agg(F.collect_set("value").alias("common"))
+    none = F.array()
+    return cut.join(common, "host", "full").select("host", F.coalesce("cut", none.cast("array<string>")).alias("cut"), F.coalesce("common", none.cast("array<long>")).alias("common"))
 
 
 def main_text(pages: DataFrame, store: str, url: str = "url", html: str = "html", into: str = "text") -> DataFrame:
@@ -168,11 +183,10 @@ def main_text(pages: DataFrame, store: str, url: str = "url", html: str = "html"
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages.select(F.struct(*(F.col(c) for c in pages.columns if c != html)).alias("row"), host.alias("host"), parse(F.col(html)).alias("page")).write.parquet(f"{store}/blocks")
     parsed = pages.sparkSession.read.parquet(f"{store}/blocks")
-    frame = _importance(parsed).where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("branch").alias("cut"))
     # read from a file, its size is known before the join, so a small one doesn't make Spark shuffle the pages
-    frame.write.parquet(f"{store}/frames")
+    _frames_of_hosts(parsed).write.parquet(f"{store}/frames")
     frame = pages.sparkSession.read.parquet(f"{store}/frames")
     blocks = F.col("page.blocks")
-    kept = F.when(F.col("cut").isNull(), blocks).otherwise(F.filter(blocks, lambda b: ~F.array_contains("cut", b["branch"])))
+    kept = F.when(F.col("cut").isNull(), blocks).otherwise(F.filter(blocks, lambda b: ~F.array_contains("cut", b["branch"]) & ~F.array_contains("common", _place(b))))
     text = F.concat_ws("\n", F.when(F.size(kept) > 0, kept).otherwise(blocks)["text"])
     return parsed.join(frame, "host", "left").select("row.*", text.alias("_text")).drop(into).withColumnRenamed("_text", into)

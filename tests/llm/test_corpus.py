@@ -157,6 +157,15 @@ def test_main_text_leaves_out_frames(spark, tmp_path):
     assert texts[100] == texts[101] == "" and texts[102] == "lone"
 
 
+def test_main_text_cuts_what_pages_share(spark, tmp_path):
+    page = "<div class=box>All rights</div><div>We moved</div><div>Story {n}</div><div>More on {n}</div>"
+    rows = [(f"http://h{size}.example/{n}", page.replace("{n}", str(n))) for size in (2, 5, 40, 41) for n in range(size)]
+    found = dict(main_text.main_text(spark.createDataFrame(rows, "url string, html string"), str(tmp_path / "p")).collect())
+    for size in (5, 40, 41):
+        assert all(found[f"http://h{size}.example/{n}"] == f"Story {n}\nMore on {n}" for n in range(size))
+    assert found["http://h2.example/1"] == "All rights\nWe moved\nStory 1\nMore on 1"
+
+
 def _sentences(random, words, n):
     return [" ".join(random.choice(words, 30)) + "." for _ in range(n)]
 
