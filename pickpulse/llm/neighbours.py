@@ -5,7 +5,8 @@ Hadamard transform, and files it under the nearest signed axis. A query looks in
 its `probes` nearest axes in every table, and everything found there is ranked by its exact cosine.
 
 Buckets are worked off in blocks of bounded size, one task group for each pair of a block of vectors
-and a block of queries, and only a block's nearest few leave it.
+and a block of queries, and only a block's nearest few leave it. Queries whose buckets hold too few
+vectors, such as those far from all others, are ranked against every vector in the same way.
 """
 
 from __future__ import annotations
@@ -82,6 +83,29 @@ def _block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame
     return pd.concat(out)
 
 
+def _ranked(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the k nearest of the vectors that share a bucket with each query."""
+    def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
+        return df.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    # one row per bucket: tables x signed axes at most, whatever the number of vectors
+    grid = blocks(filed, BLOCK_VECTORS, "v").join(blocks(asked, BLOCK_QUERIES, "q"), "bucket")
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(f"{own}_block")
+        return df.join(F.broadcast(grid), "bucket").select(
+            "id", "vector", "bucket", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block")
+        )
+
+    cell = ["bucket", "v_block", "q_block"]
+    found = dealt(asked, "q", "v").groupBy(*cell).cogroup(dealt(filed, "v", "q").groupBy(*cell)).applyInPandas(
+        lambda q, v: _block(q, v, k) if len(q) and len(v) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
+        "query_id long, vec_id long, score double",
+    )
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 6, probes: int = 24, key: str = "vec_id", vector: str = "embedding",
 ) -> DataFrame:
@@ -102,22 +126,12 @@ def nearest(
     filed = _buckets(indexed, tables, 1).checkpoint()
     asked = _buckets(usable(queries).dropDuplicates(["id"]), tables, probes).checkpoint()
 
-    def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
-        return df.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-
-    # one row per bucket: tables x signed axes, whatever the number of vectors
-    grid = blocks(filed, BLOCK_VECTORS, "v").join(blocks(asked, BLOCK_QUERIES, "q"), "bucket")
-
-    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(f"{own}_block")
-        return df.join(F.broadcast(grid), "bucket").select(
-            "id", "vector", "bucket", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block")
-        )
-
-    cell = ["bucket", "v_block", "q_block"]
-    found = dealt(asked, "q", "v").groupBy(*cell).cogroup(dealt(filed, "v", "q").groupBy(*cell)).applyInPandas(
-        lambda q, v: _block(q, v, k) if len(q) and len(v) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
-        "query_id long, vec_id long, score double",
-    )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    near = _ranked(filed, asked, k).checkpoint()
+    # each vector is filed once in every table, so the first table holds them all
+    first, whole = F.col("bucket").like("%/0/%"), F.size("vector").cast("string").alias("bucket")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    few = asked.where(first).dropDuplicates(["id"]).join(full, "id", "left_anti").select("id", "vector", whole).checkpoint()
+    if few.isEmpty():
+        return near
+    rest = _ranked(filed.where(first).select("id", "vector", whole), few, k)
+    return near.join(few.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(rest)

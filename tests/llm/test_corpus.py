@@ -143,6 +143,25 @@ def test_neighbours_find_nearly_all(spark):
     assert hits >= 0.9 * 5 * 29 and 3004 not in set(found.query_id)
 
 
+def test_neighbours_of_lone_vectors_are_exact(spark):
+    x = np.random.default_rng(2).normal(size=(304, 64)) * 0.05
+    x[:300, 0] += 1
+    x[300] = -x[:300].mean(axis=0)  # opposite to all others
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    def found(ids, asked):
+        rows = neighbours.nearest(vectors.where(F.col("vec_id").isin(ids)), vectors.where(F.col("vec_id").isin(asked))).collect()
+        return {q: [r.vec_id for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == q] for q in asked}
+
+    def exact(ids, q):
+        return sorted((i for i in ids if i != q), key=lambda i: -(unit[i] @ unit[q]))[:5]
+
+    cluster, four = list(range(301)), list(range(300, 304))
+    assert found(cluster, [300])[300] == exact(cluster, 300)
+    assert found(four, four) == {q: exact(four, q) for q in four}
+
+
 def test_main_text_leaves_out_frames(spark, tmp_path):
     page = (
         "<html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Menu</ul></nav><div class='side-bar'>Side</div>"
