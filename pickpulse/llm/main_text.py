@@ -6,8 +6,9 @@ entropies over the host's pages (Yi, Liu and Li, 2003, "Eliminating Noisy Inform
 for Data Mining"). Branches of low importance are the site's frame, and are cut from each page.
 
 A branch can also say itself that it's no article: by its element (`nav`, `footer`, `form`) or by a
-word of its class, id or role ("sidebar", "advert"). Such branches weigh nothing, since rotating
-adverts and related links vary as much as articles do. From five pages of a host on the tree cuts
+word of its class, id or role ("sidebar", "advert"). Such branches are left out even if the tree keeps them, since
+rotating adverts and related links vary as much as articles do. But a name that would cost a page most of its text,
+or most of its article, is taken for a mere wrapper's and ignored on that page. From five pages of a host on the tree cuts
 what they share; with fewer it knows too little. A text that nearly all pages have at the same place is
 cut alone, as a notice may stand in the same kind of element as the article; what stands in an `article`
 element is spared that.
@@ -19,16 +20,20 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Elements that never hold the article's text.
-SKIPPED = {
-    "aside", "audio", "button", "canvas", "dialog", "embed", "footer", "form", "head", "iframe", "input", "label", "map", "menu", "nav",
-    "noscript", "object", "option", "script", "select", "style", "svg", "template", "textarea", "title", "video",
+#: Elements whose content is no text of the page.
+TEXTLESS = {
+    "audio", "canvas", "embed", "iframe", "input", "option", "script", "select", "style", "svg", "template", "textarea", "title", "video",
 }
+#: Elements that mark frames.
+FRAME_ELEMENTS = {"aside", "button", "dialog", "footer", "form", "label", "map", "menu", "nav", "noscript", "object"}
+#: Frames that may hold articles which aren't the page's own, such as comments and teasers.
+OTHERS = {"aside", "comment", "comments", "disqus", "hidden", "recommended", "related", "replies", "respond"}
 #: Words of a class, id or role that mark frames, notices, adverts and comments.
 FRAME_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -50,6 +55,8 @@ ENDS = {
 BARRIERS = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "blockquote"}
 #: Between the words of a class name such as "side-bar_top" or "shareButtons".
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Class names such as "has-sidebar" tell what is inside or beside an element.
+_HAS = re.compile(r"(has|with|no)[-_]")
 #: A branch is cut below this importance. Each host starts with this many pages' worth of full importance,
 #: so that a branch alike on all pages is cut from the fifth page on.
 LEAST_IMPORTANCE, PRIOR_PAGES = 0.2, 1
@@ -57,15 +64,27 @@ LEAST_IMPORTANCE, PRIOR_PAGES = 0.2, 1
 COMMON_SHARE, COMMON_PAGES = 0.9, 5
 
 
-def _frames(tag: str, attrs: list[tuple[str, str | None]], inside: list[str]) -> bool:
-    """Whether the element declares itself as part of the page's frame."""
-    if tag in SKIPPED or tag == "header" and not {"article", "main"} & set(inside):
-        return True
+def _frame_names(tag: str, attrs: list[tuple[str, str | None]], inside: list[str]) -> set[str]:
+    """By which names the element declares itself as part of the page's frame."""
     if tag in ("html", "body", "main", "article"):
-        return False
-    names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-    hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-    return hidden or not FRAME_WORDS.isdisjoint(map(str.lower, _NAME.findall(names)))
+        return set()
+    found = {tag} if tag in FRAME_ELEMENTS or tag == "header" and not {"article", "main"} & set(inside) else set()
+    if any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
+        found.add("hidden")
+    names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).split()
+    return found | FRAME_WORDS.intersection(word.lower() for name in names if not _HAS.match(name) for word in _NAME.findall(name))
+
+
+class _Open(NamedTuple):
+    """An open element: `names` are those of the frames around it, or None where nothing is text."""
+
+    tag: str
+    path: str
+    names: frozenset[str] | None
+    article: bool
+
+
+_TOP = _Open("", "", frozenset(), False)
 
 
 class _Page(HTMLParser):
@@ -73,49 +92,54 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # element, path, part of the frame
-        self.blocks: list[tuple[str, str]] = []
+        self.open: list[_Open] = []
+        self.blocks: list[dict] = []
         self.text: list[str] = []
+        self.article = False
 
     def close_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text and not (self.open and self.open[-1][2]):
-            self.blocks.append((self.open[-1][1] if self.open else "", text))
+        text, at = " ".join("".join(self.text).split()), self.open[-1] if self.open else _TOP
+        if text and at.names is not None:
+            self.blocks.append({"branch": at.path, "text": text, "names": sorted(at.names), "article": at.article})
         self.text = []
 
     def end(self, at: int) -> None:
         """Close the open elements from number `at` on."""
-        if any(tag not in INLINE for tag, _, _ in self.open[at:]):
+        if any(element.tag not in INLINE for element in self.open[at:]):
             self.close_block()
         del self.open[at:]
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.text.append(" ")
-        if tag in INLINE and (tag in VOID or not _frames(tag, attrs, [])):
+        if tag in INLINE and (tag in VOID or not _frame_names(tag, attrs, [])):
             return
         self.close_block()
         if tag in VOID:
             return
-        names = [name for name, _, _ in self.open]
-        if tag not in INLINE and "p" in names:
-            self.end(names.index("p"))
+        tags = [element.tag for element in self.open]
+        if tag not in INLINE and "p" in tags:
+            self.end(tags.index("p"))
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in ENDS.get(tag, ()):
+            if self.open[at].tag in ENDS.get(tag, ()):
                 self.end(at)
-            elif self.open[at][0] in BARRIERS:
+            elif self.open[at].tag in BARRIERS:
                 break
-        above = self.open[-1] if self.open else ("", "", False)
+        above = self.open[-1] if self.open else _TOP
         style = next((value for name, value in attrs if name == "class" and value), "")
-        frame = above[2] or _frames(tag, attrs, [name for name, _, _ in self.open])
-        self.open.append((tag, f"{above[1]}/{tag}{'.' if style else ''}{'.'.join(style.split())}", frame))
+        names, article = None, tag in ("article", "main")
+        if above.names is not None and tag not in TEXTLESS:
+            around = above.names & OTHERS if article else above.names
+            names = around | _frame_names(tag, attrs, [element.tag for element in self.open])
+        self.article |= article
+        self.open.append(_Open(tag, f"{above.path}/{tag}{'.' if style else ''}{'.'.join(style.split())}", names, above.article or article))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # in HTML only void elements close themselves
 
     def handle_endtag(self, tag):
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 self.end(at)
                 return
 
@@ -123,13 +147,33 @@ class _Page(HTMLParser):
         self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """(branch, text) of each text block outside declared frames, in page order."""
+def page_blocks(html: str | None) -> dict:
+    """The text blocks in page order with their branches and frames, and whether the page has an article element."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page.close_block()
-    return page.blocks
+    styles = Counter(block["branch"] for block in page.blocks)
+    return {"blocks": page.blocks, "styles": [{"branch": b, "blocks": n} for b, n in styles.items()], "article": page.article}
+
+
+def outside_frames(blocks: list[dict], article: bool) -> list[str]:
+    """The texts outside declared frames.
+
+    Frames may take up to half of the text, or of the article elements' text where a page has such.
+    Beyond that, the name that takes most is ignored, then the next one. Comments and teasers
+    don't count as text unless there is nothing else.
+    """
+    own = [b for b in blocks if b["article"]] if article else blocks
+    own = [b for b in own if OTHERS.isdisjoint(b["names"])] or own
+    total, ignored = sum(len(b["text"]) for b in own), set()
+    while 2 * sum(len(b["text"]) for b in own if not ignored.issuperset(b["names"])) > total:
+        taken = Counter()
+        for block in own:
+            for name in set(block["names"]) - ignored:
+                taken[name] += len(block["text"])
+        ignored.add(max(taken, key=lambda name: (taken[name], name)))
+    return [b["text"] for b in blocks if ignored.issuperset(b["names"])]
 
 
 def _place(block: Column) -> Column:
@@ -167,18 +211,27 @@ def main_text(pages: DataFrame, store: str, url: str = "url", html: str = "html"
     host share one tree. Each page is parsed once; its blocks are kept at `store`, a new folder
     that all executors reach.
     """
-    block = pa.struct([("branch", pa.string()), ("text", pa.string())])
+    block = pa.struct([("branch", pa.string()), ("text", pa.string()), ("names", pa.list_(pa.string())), ("article", pa.bool_())])
     style = pa.struct([("branch", pa.string()), ("blocks", pa.int32())])
-    kind = pa.struct([("blocks", pa.list_(block)), ("styles", pa.list_(style))])
+    kind = pa.struct([("blocks", pa.list_(block)), ("styles", pa.list_(style)), ("article", pa.bool_())])
 
-    @F.arrow_udf("blocks array<struct<branch: string, text: string>>, styles array<struct<branch: string, blocks: int>>")
+    @F.arrow_udf(
+        "blocks array<struct<branch: string, text: string, names: array<string>, article: boolean>>, "
+        "styles array<struct<branch: string, blocks: int>>, article boolean"
+    )
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [page_blocks(source.as_py()) for source in batch]
-            yield pa.array([{
-                "blocks": [{"branch": b, "text": t} for b, t in blocks],
-                "styles": [{"branch": b, "blocks": n} for b, n in Counter(b for b, _ in blocks).items()],
-            } for blocks in found], kind)
+            yield pa.array([page_blocks(source.as_py()) for source in batch], kind)
+
+    @F.arrow_udf("string")
+    def chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts = []
+            for source in batch:
+                page = source.as_py()
+                left = [b for b in page["blocks"] if not b["cut"]]
+                texts.append("\n".join(outside_frames(left, page["article"]) or outside_frames(page["blocks"], page["article"])))
+            yield pa.array(texts, pa.string())
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages.select(F.struct(*(F.col(c) for c in pages.columns if c != html)).alias("row"), host.alias("host"), parse(F.col(html)).alias("page")).write.parquet(f"{store}/blocks")
@@ -186,7 +239,11 @@ def main_text(pages: DataFrame, store: str, url: str = "url", html: str = "html"
     # read from a file, its size is known before the join, so a small one doesn't make Spark shuffle the pages
     _frames_of_hosts(parsed).write.parquet(f"{store}/frames")
     frame = pages.sparkSession.read.parquet(f"{store}/frames")
-    blocks = F.col("page.blocks")
-    kept = F.when(F.col("cut").isNull(), blocks).otherwise(F.filter(blocks, lambda b: ~F.array_contains("cut", b["branch"]) & ~F.array_contains("common", _place(b))))
-    text = F.concat_ws("\n", F.when(F.size(kept) > 0, kept).otherwise(blocks)["text"])
+
+    def marked(b: Column) -> Column:
+        cut = F.coalesce(F.array_contains("cut", b["branch"]) | F.array_contains("common", _place(b)), F.lit(False))
+        return F.struct(b["text"].alias("text"), b["names"].alias("names"), b["article"].alias("article"), cut.alias("cut"))
+
+    blocks = F.transform("page.blocks", marked)
+    text = chosen(F.struct(blocks.alias("blocks"), F.col("page.article").alias("article")))
     return parsed.join(frame, "host", "left").select("row.*", text.alias("_text")).drop(into).withColumnRenamed("_text", into)

@@ -185,6 +185,20 @@ def test_main_text_cuts_what_pages_share(spark, tmp_path):
     assert found["http://h2.example/1"] == "All rights\nWe moved\nStory 1\nMore on 1"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<form id=page><nav>Menu</nav><div><p>A long story<p>and its end</div><footer>Foot</footer></form>", "A long story\nand its end"),
+    ("<div class='wide has-sidebar'><p>A long story</p><div class=sidebar>Side</div></div>", "A long story"),
+    ("<div class=elementor-widget><article>A story</article></div><div class=elementor-widget><article>Two</article></div>", "A story\nTwo"),
+    ("<div class=elementor-widget><p>A long story</div><div class=elementor-widget>Two</div><div class='widget menu'>Menu</div>", "A long story\nTwo"),
+    ("<main><article>Story</article><section class=comments><article>Much longer than the story</article></section></main>", "Story"),
+    ("<head><title>t</title><body><p>Story", "Story"),
+    ("<nav>A long menu of many words</nav><article></article>", ""),
+])
+def test_wrappers_keep_the_main_text(html, text):
+    page = main_text.page_blocks(html)
+    assert "\n".join(main_text.outside_frames(page["blocks"], page["article"])) == text
+
+
 def _sentences(random, words, n):
     return [" ".join(random.choice(words, 30)) + "." for _ in range(n)]
 
