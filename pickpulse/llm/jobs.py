@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpulse.llm import decontamination, language, main_text, neighbours, packing, quality, shards, simhash, token_files, toxicity
+from pickpulse.llm import decontamination, hard_negatives, language, main_text, neighbours, packing, periodic, quality, shards, simhash, token_files, toxicity, voronoi
 from pickpulse.llm.rows import bounded_sample, fold
 from pickpulse.session import new_output_dir
 
@@ -126,3 +126,30 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens packed into sequences of at most 2048."""
     return packing.pack(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json")).withColumnRenamed("key", "doc_id")
+
+
+def anchored_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the labelled vectors: ten below each of its five best positives."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: how many, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic.collapse(docs.select("doc_id", "text"))
+    runs = F.col("repeats.runs")
+    # of runs of equal length the one that starts first, then the one of the smaller period
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", *(r[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("repeats.collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of largest inner product with every fiftieth one, exactly."""
+    vectors = read(spark, folder, "embeddings")
+    return voronoi.top_products(vectors, vectors.where("vec_id % 50 = 0"))
