@@ -65,7 +65,7 @@ def with_event_fields(df: DataFrame, text: str, columns=S.EVENT_COLUMNS) -> Data
     parsed = df.withColumn(_V, F.try_parse_json(F.col(text)))
     parsed = parsed.withColumn(_KIND, J.json_kind(F.col(text), F.col(_V)))
     parsed = parsed.withColumn("reason", rejection_reason(F.col(_KIND), F.col(text), F.col(_V)))
-    parsed = parsed.withColumn(_PLAIN, ~J.value_type(F.col(_V)).rlike(_OTHER_VALUES))
+    parsed = parsed.withColumn(_PLAIN, ~J.value_type(F.col(_V)).rlike(_OTHER_VALUES) & ~J.has_minus_zero(F.col(text)))
     fields = [
         F.when(F.col("reason").isNull(), _column_for(kind, F.col(text), F.col(_V), key)).alias(col)
         for key, col, kind in S.EVENT_FIELDS

@@ -19,6 +19,8 @@ _JSON_WHITESPACE = " \t\n\r"
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Everything up to the next number outside of strings, then that number.
 _NEXT_NUMBER = r'\G((?:' + _STRING_LITERAL + r'|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# A zero with a sign, which a 64-bit integer can't keep.
+_MINUS_ZERO = r"-0(?![.0-9eE])"
 # Types of a field that reads the same as text whether it is a string or a number.
 _PLAIN_TYPES = ("STRING", "BIGINT")
 _NOT_BRACKETS = r"[^\[\]{}]+"
@@ -101,16 +103,35 @@ def number_as_written(text: Column, key: str) -> Column:
     text is parsed again with its numbers put in quotes.  Worth its cost only for
     fractions, exponents and integers beyond 64 bits.
     """
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    return F.try_variant_get(F.try_parse_json(quoted), path_of(key), "string")
+    return F.try_variant_get(F.try_parse_json(numbers_marked(text, "")), path_of(key), "string")
+
+
+def has_minus_zero(text: Column) -> Column:
+    """True if the text may hold the number ``-0``."""
+    return text.rlike(_MINUS_ZERO)
+
+
+def is_respelt(text: Column, value: Column) -> Column:
+    """True for a number that a VARIANT may spell otherwise than ``text`` does."""
+    kind = value_type(value)
+    return kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") | ((kind == "BIGINT") & (as_text(value) == "0") & has_minus_zero(text))
+
+
+def numbers_marked(text: Column, mark: str) -> Column:
+    """``text`` with every number in quotes behind ``mark``, so that parsing keeps its spelling."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{mark}$2"')
+
+
+def marks_removed(text: Column, mark: str) -> Column:
+    """Text from a JSON value whose numbers were marked, with the numbers as they were."""
+    return F.regexp_replace(F.regexp_replace(text, f'"{mark}([^"]*)"', "$1"), f"^{mark}", "")
 
 
 def scalar_text(text: Column, variant: Column, key: str) -> Column:
     """The field's string content, or its number as written; null for any other value."""
     value = field(variant, key)
-    kind = value_type(value)
-    return F.when(kind.isin(*_PLAIN_TYPES), as_text(value)).when(
-        kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), number_as_written(text, key))
+    return F.when(is_respelt(text, value), number_as_written(text, key)).when(
+        value_type(value).isin(*_PLAIN_TYPES), as_text(value))
 
 
 def is_integer(value: Column) -> Column:

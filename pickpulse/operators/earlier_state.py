@@ -282,7 +282,7 @@ def session_final_rates(events: DataFrame) -> DataFrame:
 
 
 def session_history(events: DataFrame) -> DataFrame:
-    """History rows, one per logout: id, user, final rate, logout time.
+    """History rows, one per logout: id, user, final rate, logout time, and the logout's batch.
 
     Repeated logout events get distinct ids through an ordinal among repeats.
     """
@@ -295,5 +295,5 @@ def session_history(events: DataFrame) -> DataFrame:
         row_uid(F.col("user_id"), F.col("batch_id"), F.col("logout_time"), F.col("_ordinal"))
         .alias("uid"),
         "user_id", F.col("session_rate").alias("pick_rate"),
-        F.col("logout_time").alias("time_stamp"),
+        F.col("logout_time").alias("time_stamp"), "batch_id",
     )

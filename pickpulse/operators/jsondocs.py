@@ -22,6 +22,9 @@ _UNLIMITED_RECURSION = {
     "spark.sql.cteRecursionRowLimit": "-1",
 }
 
+# Stands before every number while documents are searched; a private-use character.
+_NUMBER_MARK = "\ue000"
+
 
 def _parsed(df: DataFrame, text: str) -> DataFrame:
     parsed = df.withColumn("_v", F.try_parse_json(F.col(text)))
@@ -40,7 +43,7 @@ def top_fields(df: DataFrame, text: str, fields: dict[str, str],
 
     def written(key: str):
         value = J.field(F.col("_v"), key)
-        return F.when(J.value_type(value).rlike("^(DECIMAL|DOUBLE)"),
+        return F.when(J.is_respelt(F.col(text), value),
                       J.number_as_written(F.col(text), key)).otherwise(J.as_text(value))
 
     cols = [
@@ -63,10 +66,15 @@ def json_top_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def _all_fields(spark: SparkSession, docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """Every (id, key, value) of every object at any depth, arrays included."""
+def _all_fields(spark: SparkSession, docs: DataFrame, id_col: str, text: str,
+                mark: str | None = None) -> DataFrame:
+    """Every (id, key, value) of every object at any depth, arrays included.
+
+    With a ``mark``, numbers are text behind it, spelled as written.
+    """
+    value = F.col("_v") if mark is None else F.try_parse_json(J.numbers_marked(F.col(text), mark))
     roots = _parsed(docs, text).where(F.col("_kind").isNotNull()).select(
-        F.col(id_col).alias("_id"), F.col("_v")
+        F.col(id_col).alias("_id"), value.alias("_v")
     )
     for key, value in _UNLIMITED_RECURSION.items():
         spark.conf.set(key, value)
@@ -86,10 +94,11 @@ def _all_fields(spark: SparkSession, docs: DataFrame, id_col: str, text: str) ->
 
 def json_find_all(spark: SparkSession, docs: DataFrame, keys=("name",),
                   id_col: str = "doc_id", text: str = "body") -> DataFrame:
-    """Every field named one of ``keys`` (exactly) at any depth, value as text."""
-    found = _all_fields(spark, docs, id_col, text).where(F.col("key").isin(*keys))
+    """Every field named one of ``keys`` (exactly) at any depth, value as text, numbers as written."""
+    found = _all_fields(spark, docs, id_col, text, _NUMBER_MARK).where(F.col("key").isin(*keys))
     return found.select(
-        F.col("_id").alias(id_col), "key", J.as_text(F.col("value")).alias("value")
+        F.col("_id").alias(id_col), "key",
+        J.marks_removed(J.as_text(F.col("value")), _NUMBER_MARK).alias("value")
     )
 
 

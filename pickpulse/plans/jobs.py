@@ -480,11 +480,14 @@ def session_final_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The earlier job's session history table, appended to ``target`` (or a new folder) and read back."""
+    """The earlier job's session history table, written to ``target`` (or a new folder) and read back.
+
+    A rerun replaces the rows of the batches that it produces and keeps all others.
+    """
     rows = earlier_state.session_history(_archive(spark, data_dir))
     target = target or new_output_dir(spark, "pickrate_history")
-    rows.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    sink_tables.write_batches(rows, target, S.LIVE_INTERVAL_MS)
+    return sink_tables.read_batches(spark, target).select("uid", "user_id", "pick_rate", "time_stamp")
 
 
 # --- reports ---------------------------------------------------------------------------

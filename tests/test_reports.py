@@ -14,7 +14,7 @@ from conftest import assert_same_rows, data_root, rows_of
 from oracle import duck_rows, reference_sql
 from pickpulse import schema as S
 from pickpulse.functions.events import with_event_fields
-from pickpulse.operators import reports
+from pickpulse.operators import jsondocs, reports
 from pickpulse.operators.messages import busiest_key_apart
 from pickpulse.plans import jobs, streams
 from pickpulse.sources.messages import file_stream
@@ -82,6 +82,8 @@ def test_numbers_stay_as_written(spark):
         '{"timeStamp":1,"userId":7,"eventType":"a \\"item\\": 2.0","item": 1e5 }': (None, "7", "1e5"),
         '{"timeStamp":1,"userId":"u","eventType":"x","payload":{"item":3.25},"item":-100.0}': (None, "u", "-100.0"),
         '{"timeStamp":1,"userId":"u","eventType":"x","item":true}': (None, "u", None),
+        '{"timeStamp":1,"userId":"u","eventType":"x","item":-0}': (None, "u", "-0"),
+        '{"timeStamp":1,"userId":"u","eventType":"x-0","item":0}': (None, "u", "0"),
         '{"timeStamp":1,"userId":7.0,"eventType":"x"}': (S.MISSING_USER, None, None),
         '{"timeStamp":1.0,"userId":7,"eventType":"x"}': (S.MISSING_TIMESTAMP, None, None),
     }
@@ -90,6 +92,21 @@ def test_numbers_stay_as_written(spark):
     assert {r["text"]: (r["reason"], r["user_id"], r["item"]) for r in found} == cases
 
 
+def test_searched_fields_keep_numbers_as_written(spark):
+    body = '{"a":1.50,"b":[{"a":1e5},{"a":-0},{"a":{"c":[2.0,"2.0",-0],"d":"x 7"}}],"e":{"a":"3.10"},"f":[{"a":null},{"a":true}]}'
+    docs = spark.createDataFrame([(1, body)], "doc_id long, body string")
+    found = sorted((r["value"] or "" for r in jsondocs.json_find_all(spark, docs, ("a",)).collect()))
+    assert found == sorted(["1.50", "1e5", "-0", '{"c":[2.0,"2.0",-0],"d":"x 7"}', "3.10", "", "true"])
+    top = jsondocs.top_fields(docs.withColumn("body", F.lit('{"a":-0,"b":0,"c":1.50}')), "body", {"a": "a", "b": "b", "c": "c"})
+    assert tuple(top.first()) == ("-0", "0", "1.50")
+
+
+def test_session_history_rerun_replaces_its_rows(spark, tmp_path):
+    odd = os.path.join(data_root(), "odd")
+    first = rows_of(jobs.session_history(spark, odd, str(tmp_path / "history")))
+    assert first and rows_of(jobs.session_history(spark, odd, str(tmp_path / "history"))) == first
+
+
 def test_partition_rules(spark):
     keys = {"4242": 2, "5": 1, "-1": 1, "4": 0, "x": 0, "99999999999": 0, "5\n": 0, "": 0}
     calls = spark.createDataFrame([(k,) for k in keys], "key string")
