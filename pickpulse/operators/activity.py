@@ -154,3 +154,29 @@ def batch_preview(events: DataFrame, n: int = 10) -> DataFrame:
     return ranked.where(F.col("_rn") <= n).select(
         "time_stamp", "user_id", "event_type", "batch_id"
     )
+
+
+def shifts_at_logouts(events: DataFrame, logouts: DataFrame) -> DataFrame:
+    """Each row of ``logouts`` (user, batch, logout time) with the shift it ends and the worker's earlier ones.
+
+    A shift runs from after the worker's previous batch with a logout up to the logout's own batch.  Added are
+    ``shift_picks``, ``earlier_picks`` and ``earlier_shifts``, the number of earlier batches with a logout.  Picks and
+    logouts are first counted per worker and batch, so that the windows hold batches, not events.
+    """
+    kind = F.col("event_type")
+    cells = events.where(kind.isin(S.PICK_CONFIRM, S.LOGGED_OUT)).groupBy("user_id", "batch_id").agg(
+        F.count(F.when(kind == S.PICK_CONFIRM, True)).alias("picks"),
+        F.max(kind == S.LOGGED_OUT).alias("closed"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("batch_id")
+    earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    summed = cells.withColumn("total", F.sum("picks").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+    before = F.coalesce(F.last(F.when(F.col("closed"), F.col("total")), ignorenulls=True).over(earlier), F.lit(0))
+    shifts = summed.select(
+        "user_id", "batch_id", "closed", "total", before.alias("earlier_picks"),
+        F.count(F.when(F.col("closed"), True)).over(earlier).alias("earlier_shifts"),
+    ).where("closed")
+    return logouts.join(shifts, ["user_id", "batch_id"]).select(
+        "user_id", "logout_time", "batch_id", (F.col("total") - F.col("earlier_picks")).alias("shift_picks"),
+        "earlier_picks", "earlier_shifts",
+    )

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from pickpulse import schema as S
 from pickpulse.session import accept_repeated_keys, new_output_dir
-from pickpulse.sources.messages import file_stream, subscribe
-from pickpulse.sources.tables import table_path
+from pickpulse.sources.messages import file_stream, subscribe, with_clock
+from pickpulse.sources.tables import read_table, table_path
 from pickpulse.operators import words
-from pickpulse.streaming import live_job, session_job, text_streams, zone_job
+from pickpulse.streaming import live_job, logout_job, session_job, text_streams, zone_job
 
 
 #: Most files of a stored log that one micro-batch takes.
@@ -83,6 +83,33 @@ def sharded_rate_history_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return live_job.read_history(spark, _sharded(spark, data_dir))
 
 
+def quiet_topic_rates(spark: SparkSession, data_dir: str, quiet: int = 240) -> DataFrame:
+    """Live job with a clock that runs on for ``quiet`` batches after the last message; returns its board.
+
+    The stored log has no clock of its own, so one tick per quiet batch is written beside it; a live job unites
+    its topic with :func:`pickpulse.sources.messages.clock_ticks` instead.
+    """
+    cfg = live_job.LiveJobConfig(root=new_output_dir(spark, "quiet_topic"))
+    stored = subscribe(read_table(spark, data_dir, "topic_messages", ("topic", "arrival_ts")), S.PICK_TOPIC)
+    last = stored.select(F.max("arrival_ts").alias("last")).where(F.col("last").isNotNull())
+    ticks = last.select(F.explode(F.sequence(F.lit(1), F.lit(quiet))).alias("n"), "last").select(
+        F.timestamp_millis(F.unix_millis("last") + F.col("n") * cfg.interval_ms).alias("tick"))
+    ticks.write.parquet(cfg.folder("ticks"))
+    source = with_clock(subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC),
+                        file_stream(spark, cfg.folder("ticks"), ticks.schema))
+    run_live_job(spark, source, cfg)
+    return live_job.read_board(spark, cfg)
+
+
+def logout_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each logout on the pick topic, the shift just ended and the worker's earlier ones."""
+    cfg = live_job.LiveJobConfig(root=new_output_dir(spark, "logout_history"))
+    logout_job.take_over(read_table(spark, data_dir, "archived_events"), cfg)
+    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    _await(logout_job.start(source, cfg, cfg.folder("_checkpoint"), trigger={"availableNow": True}))
+    return logout_job.read_history(spark, cfg)
+
+
 def zone_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor board over the pick topic: picks, units and workers per zone and five minutes."""
     root = new_output_dir(spark, "zone_board")

@@ -97,6 +97,20 @@ def sharded_source(spark: SparkSession, shards: list[str], fmt: str,
     return union_shards(frames)
 
 
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A stream of the current time (column ``tick``), a row per second, whether or not messages arrive."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("tick"))
+
+
+def with_clock(messages: DataFrame, ticks: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
+    """Messages united with a clock: rows with ``is_tick`` hold nothing but a time.
+
+    A job reading both goes on when no message arrives, and sees how late it is.
+    """
+    clock = ticks.select(F.col("tick").alias(time_col), F.lit(True).alias("is_tick"))
+    return messages.withColumn("is_tick", F.lit(False)).unionByName(clock, allowMissingColumns=True)
+
+
 def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None):
     """A streaming read of stored Parquet files with a fixed schema.
 

@@ -16,6 +16,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pickpulse.sinks.runs import finished_runs, new_run
 
@@ -60,8 +61,9 @@ def read_epochs(spark: SparkSession, folder: str, schema=None) -> DataFrame | No
     if not done:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    first = [e for e, (_, run) in done.items() if run == 0]
-    counts = F.col("epoch").isin(first) & (F.col("run") == 0)
+    # nearly every epoch up to the last has one run, so only the others are named
+    others = sorted(set(range(max(done) + 1)) - {e for e, (_, run) in done.items() if run == 0})
+    counts = (F.col("epoch") <= max(done)) & (F.col("run") == 0) & ~F.col("epoch").isin(others)
     for epoch, (_, run) in done.items():
         if run:
             counts |= (F.col("epoch") == epoch) & (F.col("run") == run)
@@ -69,11 +71,23 @@ def read_epochs(spark: SparkSession, folder: str, schema=None) -> DataFrame | No
     return rows.withColumn("epoch", F.col("epoch").cast("bigint"))
 
 
-def archived_events(spark: SparkSession, archive: str, epoch: int, users: DataFrame) -> DataFrame:
-    """What micro-batches before ``epoch`` archived of the given workers."""
-    rows = read_epochs(spark, archive, "user_id string, batch_id bigint, time_stamp bigint, event_type string, epoch bigint")
-    return rows.where(F.col("epoch") < epoch).join(users, "user_id", "left_semi").select(
-        "user_id", "batch_id", "time_stamp", "event_type")
+def epochs_between(spark: SparkSession, folder: str, first: int, end: int) -> dict[int, tuple[str, int]]:
+    """The completed epochs from ``first`` up to, but not including, ``end``; no others are listed."""
+    numbers = ",".join(map(str, range(first, end)))
+    return completed_epochs(spark, folder, "{" + numbers + "}") if numbers else {}
+
+
+def read_runs(spark: SparkSession, folder: str, runs: dict[int, tuple[str, int]], schema) -> DataFrame | None:
+    """The rows of the given completed epochs, with an ``epoch`` column; None without epochs."""
+    if not runs:
+        return None
+    rows = spark.read.schema(_with_epoch(schema)).option("basePath", folder)
+    return rows.parquet(*(path for path, _ in runs.values())).drop("run")
+
+
+def _with_epoch(schema) -> T.StructType:
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return T.StructType([*fields, T.StructField("epoch", T.LongType()), T.StructField("run", T.LongType())])
 
 
 def read_latest_epoch(spark: SparkSession, folder: str, schema) -> DataFrame | None:

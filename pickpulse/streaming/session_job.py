@@ -35,9 +35,9 @@ from pickpulse.functions.json import payload_text
 from pickpulse.functions.rates import batch_now, row_uid, session_rate
 from pickpulse.operators.earlier_state import held_counts_at, pick_lifetimes
 from pickpulse.operators.live_state import batch_cells, state_after_each_cell
-from pickpulse.sinks.tables import batch_date
 from pickpulse.sources.messages import batch_of, epoch_millis
 from pickpulse.streaming import epochs as E
+from pickpulse.streaming import worker_archive
 
 HELD = T.StructType([T.StructField("user_id", T.StringType()),
                      T.StructField("time_stamp", T.LongType()),
@@ -63,6 +63,7 @@ class SessionJobConfig:
     time_col: str = "arrival_ts"
     value_col: str = "value"
     coordinates: tuple[str, ...] = ("topic", "kafka_partition", "kafka_offset")
+    settle_every: int = worker_archive.SETTLE_EVERY
 
     def folder(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -100,9 +101,8 @@ def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders, open_
         *cfg.coordinates, "batch_id", "reason", F.col("_text").alias("text")),
         cfg.folder("quarantine"), epoch)
     valid = parsed.where(F.col("reason").isNull())
-    E.write_epoch(valid.select(*S.EARLIER_ARCHIVE_COLUMNS, "batch_id",
-                               batch_date(F.col("batch_id"), cfg.interval_ms).alias("batch_date")),
-                  cfg.folder("archive"), epoch, partition_by=("batch_date",))
+    worker_archive.add(valid.select(*S.EARLIER_ARCHIVE_COLUMNS, "batch_id"), cfg.folder("archive"), epoch,
+                       cfg.interval_ms, cfg.settle_every)
     seen = parsed.agg(F.max("batch_id")).first()[0]
     known = [c for c in (prev_clock, seen) if c is not None]
     if not known:
@@ -115,8 +115,8 @@ def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders, open_
         late = events.where(F.col("batch_id") < prev_clock).select("user_id").distinct().persist()
         if not late.isEmpty():
             # Their events change batches that were settled before: replay them from the archive.
-            events = events.unionByName(E.archived_events(spark, cfg.folder("archive"), epoch, late).where(
-                F.col("event_type").isin(*S.SESSION_TYPES)))
+            archived = worker_archive.events_of(spark, cfg.folder("archive"), late, epoch, cfg.settle_every)
+            events = events.unionByName(archived.where(F.col("event_type").isin(*S.SESSION_TYPES)).drop("taken_in"))
             held, logins, holders, open_events = (
                 t.join(late, "user_id", "left_anti") for t in (held, logins, holders, open_events))
         events = open_events.unionByName(events)

@@ -90,7 +90,7 @@ def split(request):
 def test_live_job_resumes_without_loss_or_repeats(spark, split):
     split_dir, paths = split
     root = tempfile.mkdtemp(prefix="pickpulse-job-")
-    cfg = live_job.LiveJobConfig(root=root, bus_format="parquet", bus_target=os.path.join(root, "bus"))
+    cfg = live_job.LiveJobConfig(root=root, bus_format="parquet", bus_target=os.path.join(root, "bus"), settle_every=2)
     _stream_in_two_runs(spark, paths, live_job.start, cfg, S.PICK_TOPIC)
     events, clock = _replay(spark, split_dir, S.LIVE_INTERVAL_MS, S.PICK_TOPIC)
     assert_same_rows(rows_of(live_job.read_current(spark, cfg)),
@@ -108,7 +108,7 @@ def test_live_job_resumes_without_loss_or_repeats(spark, split):
 
 def test_session_job_resumes_without_loss_or_repeats(spark, split):
     split_dir, paths = split
-    cfg = session_job.SessionJobConfig(root=tempfile.mkdtemp(prefix="pickpulse-job-"))
+    cfg = session_job.SessionJobConfig(root=tempfile.mkdtemp(prefix="pickpulse-job-"), settle_every=1)
     _stream_in_two_runs(spark, paths, session_job.start, cfg, S.EARLIER_TOPIC)
     events, clock = _replay(spark, split_dir, S.EARLIER_INTERVAL_MS, S.EARLIER_TOPIC)
     expected = earlier_state.user_rates_as_of(events, clock, S.EARLIER_INTERVAL_MS)
