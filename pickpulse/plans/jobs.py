@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pickpulse import schema as S
 from pickpulse.functions.events import rejected_messages, valid_events, with_event_fields
 from pickpulse.functions.json import payload_text
-from pickpulse.operators import activity, earlier_state, jsondocs, live_state, messages, reports, words
+from pickpulse.operators import activity, earlier_state, jsondocs, live_state, messages, reports, timeline, words
 from pickpulse.session import new_output_dir
 from pickpulse.sinks import tables as sink_tables
 from pickpulse.sinks.messages import publish, read_published
@@ -136,6 +136,11 @@ def user_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_event_log(_archive(spark, data_dir))
 
 
+def rate_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's events in order of time, with the picks and the rate after each."""
+    return timeline.rate_timeline(_archive(spark, data_dir))
+
+
 def drop_logged_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate rows of workers who never appear in a logout."""
     return activity.drop_logged_out(read_table(spark, data_dir, "rate_log"),

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from pickpulse import schema as S
 from pickpulse.session import accept_repeated_keys, new_output_dir
-from pickpulse.sources.messages import file_stream, subscribe, with_clock
+from pickpulse.sources.messages import file_stream, sharded_source, subscribe, with_clock
 from pickpulse.sources.tables import read_table, table_path
 from pickpulse.operators import words
-from pickpulse.streaming import live_job, logout_job, session_job, text_streams, zone_job
+from pickpulse.streaming import live_job, logout_job, session_job, shard_job, state_job, text_streams, zone_job
 
 
 #: Most files of a stored log that one micro-batch takes.
@@ -110,6 +110,27 @@ def logout_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return logout_job.read_history(spark, cfg)
 
 
+def shard_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each shard of the stored sharded stream as a stream of its own; returns how far each has come."""
+    root = new_output_dir(spark, "shard_progress")
+    records = read_table(spark, data_dir, "shard_records")
+    shards = shard_job.split_shards(records, os.path.join(root, "shards"))
+    if shards:
+        source = sharded_source(spark, shards, "parquet", {"maxFilesPerTrigger": str(FILES_PER_TRIGGER)}, records.schema)
+        _await(shard_job.start(source, root, trigger={"availableNow": True}))
+    return shard_job.read_progress(spark, root)
+
+
+def live_state_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over each worker's state from the archive, keep it up with the pick topic, and return it."""
+    cfg = live_job.LiveJobConfig(root=new_output_dir(spark, "worker_states"))
+    state_job.take_over(read_table(spark, data_dir, "archived_events"), cfg)
+    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    for query in state_job.start(source, cfg, trigger={"availableNow": True}):
+        _await(query)
+    return state_job.read_states(spark, cfg)
+
+
 def zone_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor board over the pick topic: picks, units and workers per zone and five minutes."""
     root = new_output_dir(spark, "zone_board")

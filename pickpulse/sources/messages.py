@@ -84,17 +84,17 @@ def union_shards(frames: list[DataFrame]) -> DataFrame:
 
 
 def sharded_source(spark: SparkSession, shards: list[str], fmt: str,
-                   options: dict[str, str] | None = None) -> DataFrame:
+                   options: dict[str, str] | None = None, schema=None) -> DataFrame:
     """One streaming input per shard, unioned.
 
     Apache Spark ships no connector for sharded streams, so ``fmt`` names the
     connector in use; each entry of ``shards`` is passed as that connector's path.
+    File formats need a ``schema``.
     """
-    frames = [
-        spark.readStream.format(fmt).options(**(options or {})).load(shard)
-        for shard in shards
-    ]
-    return union_shards(frames)
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return union_shards([reader.load(shard) for shard in shards])
 
 
 def clock_ticks(spark: SparkSession) -> DataFrame:
