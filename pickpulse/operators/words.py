@@ -6,7 +6,7 @@ before the shuffle and a very common word costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickpulse.functions.tokens import characters, tokens
@@ -50,16 +50,25 @@ def bucket_counts(lines: DataFrame, time_col: str, slide_ms: int, line: str = "l
 def spread_to_windows(buckets: DataFrame, length_ms: int, slide_ms: int) -> DataFrame:
     """Sum bucket counts into every sliding window ``[start, start + length)`` holding them.
 
-    Window starts are multiples of ``slide_ms`` since the epoch, so a bucket
-    belongs to the ``length_ms / slide_ms`` windows starting in
-    ``(bucket - length, bucket]``; they are generated with ``sequence`` rather
-    than one projection per window.
+    Window starts are multiples of ``slide_ms`` since the epoch, and ``length_ms`` is a multiple of it.  A
+    bucket's count enters the sum at the first window that holds the bucket and leaves it after the last.  So
+    two rows per bucket and word are shuffled, however long the windows are, and a running sum
+    over a word's changes gives all its windows.
     """
     at = F.unix_millis(F.col("bucket"))
-    starts = F.sequence(at - F.lit(length_ms - slide_ms), at, F.lit(slide_ms).cast("bigint"))
-    spread = buckets.select("word", "count", F.explode(starts).alias("_start"))
-    counted = spread.groupBy("_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
-    return counted.select(
+    changes = buckets.select("word", F.explode(F.array(
+        F.struct((at - (length_ms - slide_ms)).alias("start"), F.col("count").alias("change")),
+        F.struct((at + slide_ms).alias("start"), (-F.col("count")).alias("change")),
+    )).alias("c")).select("word", "c.*")
+    merged = changes.repartition("word").groupBy("word", "start").agg(F.sum("change").alias("change"))
+    by_word = Window.partitionBy("word").orderBy("start")
+    spans = merged.select(
+        "word", "start", F.lead("start").over(by_word).alias("until"),
+        F.sum("change").over(by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("count"),
+    ).where(F.col("count") > 0)
+    slide = F.lit(slide_ms).cast("bigint")
+    return spans.select("word", F.col("count").cast("bigint").alias("count"),
+                        F.explode(F.sequence("start", F.col("until") - slide, slide)).alias("_start")).select(
         F.timestamp_millis(F.col("_start")).alias("window_start"),
         F.timestamp_millis(F.col("_start") + F.lit(length_ms)).alias("window_end"),
         "word", "count",
@@ -70,8 +79,6 @@ def sliding_word_counts(lines: DataFrame, time_col: str, length_ms: int = 600_00
                         slide_ms: int = 2_000, line: str = "line") -> DataFrame:
     """Word counts per sliding time window; no zero rows.
 
-    Tokens are first counted per slide-long bucket and only those counts are
-    spread over the windows containing them, so repeated words are expanded
-    once per bucket rather than once per occurrence.
+    Tokens are first counted per slide-long bucket; the windows are made from those counts.
     """
     return spread_to_windows(bucket_counts(lines, time_col, slide_ms, line), length_ms, slide_ms)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pickpulse import schema as S
 from pickpulse.functions.events import rejected_messages, valid_events, with_event_fields
 from pickpulse.functions.json import payload_text
-from pickpulse.operators import activity, earlier_state, jsondocs, live_state, messages, reports, timeline, words
-from pickpulse.session import new_output_dir
+from pickpulse.operators import activity, earlier_state, forecast, jsondocs, live_state, messages, pace, reports, timeline, words
+from pickpulse.session import new_output_dir, shared_dir
 from pickpulse.sinks import tables as sink_tables
 from pickpulse.sinks.messages import publish, read_published
 from pickpulse.sources import messages as bus
@@ -522,3 +522,19 @@ def broken_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate history condensed to one row per worker and hour."""
     return reports.hourly_rates(read_table(spark, data_dir, "rate_log"))
+
+
+def settled_session_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's final rate, without retries and on corrected device clocks."""
+    return pace.settled_session_rates(_archive(spark, data_dir), read_table(spark, data_dir, "device_clock_checks"))
+
+
+def zone_adjusted_pace(spark: SparkSession, data_dir: str, max_gap_ms: int = pace.MAX_GAP_MS) -> DataFrame:
+    """Each worker's time per pick against what all workers need in the same zones."""
+    return pace.zone_adjusted_pace(_archive(spark, data_dir), max_gap_ms)
+
+
+def zone_pick_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picks per zone and hour: the last stored week as a test, and the coming one."""
+    shared_dir(spark)
+    return forecast.zone_pick_forecast(_archive(spark, data_dir))

@@ -18,7 +18,7 @@ from pickpulse.session import accept_repeated_keys, new_output_dir
 from pickpulse.sources.messages import file_stream, sharded_source, subscribe, with_clock
 from pickpulse.sources.tables import read_table, table_path
 from pickpulse.operators import words
-from pickpulse.streaming import live_job, logout_job, session_job, shard_job, state_job, text_streams, zone_job
+from pickpulse.streaming import counts_job, live_job, logout_job, session_job, shard_job, state_job, text_streams, zone_job
 
 
 #: Most files of a stored log that one micro-batch takes.
@@ -131,6 +131,14 @@ def live_state_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_job.read_states(spark, cfg)
 
 
+def running_pick_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's running pick total over the pick topic, kept by a streaming aggregate."""
+    cfg = live_job.LiveJobConfig(root=new_output_dir(spark, "running_counts"))
+    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    _await(counts_job.start(source, cfg, cfg.folder("_checkpoint"), trigger={"availableNow": True}))
+    return counts_job.read_running_counts(spark, cfg)
+
+
 def zone_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor board over the pick topic: picks, units and workers per zone and five minutes."""
     root = new_output_dir(spark, "zone_board")
