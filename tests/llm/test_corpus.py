@@ -1,6 +1,8 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small made-up rows."""
 
+import collections
 import itertools
+import math
 import os
 import re
 import zlib
@@ -193,10 +195,44 @@ def test_main_text_cuts_what_pages_share(spark, tmp_path):
     ("<main><article>Story</article><section class=comments><article>Much longer than the story</article></section></main>", "Story"),
     ("<head><title>t</title><body><p>Story", "Story"),
     ("<nav>A long menu of many words</nav><article></article>", ""),
+    ("<nav>" + "<li>Menu entry" * 20 + "</nav><p>One sentence.", "One sentence."),
+    ("<div class=post>A post</div><div class=sidebar>A sidebar of many more words than that</div>", "A post"),
+    ("<article>Story<div class=newsletter>Get our long, long letter every morning</div></article><div id=cookie-consent>We use cookies on all pages</div>", "Story"),
+    ("<div class=post>A post</div><ol class=comments><li><article>So true, and so much longer than the post</article></ol>", "A post"),
+    ("<div>A post</div><article class=comment id=comment-3>So true, and so much longer than the post</article>", "A post"),
+    ("<div id=menu-wrap><header>Site</header><p>A story<footer>Foot</footer></div>", "A story"),
 ])
 def test_wrappers_keep_the_main_text(html, text):
-    page = main_text.page_blocks(html)
-    assert "\n".join(main_text.outside_frames(page["blocks"], page["article"])) == text
+    assert "\n".join(block["text"] for block in main_text.page_blocks(html)["blocks"]) == text
+
+
+def test_style_tree_equals_plain_entropies(spark):
+    """Importance of each node, word by word and page by page."""
+    random = np.random.default_rng(3)
+    pages = [(f"h{n % 3}", [(int(node), int(node) // 2, " ".join(random.choice(list("abcdefg"), 3))) for node in random.integers(1, 5, 6)]) for n in range(25)]
+    rows = [(host, {"blocks": [{"node": n, "parent": up, "text": t} for n, up, t in blocks], "shapes": [{"node": n, "n": c} for n, c in collections.Counter(n for n, _, _ in blocks).items()]}) for host, blocks in pages]
+    found = main_text._weighed_nodes(spark.createDataFrame(rows, "host string, page struct<blocks: array<struct<node: long, parent: long, text: string>>, shapes: array<struct<node: long, n: int>>>"))
+    for r in found.collect():
+        mine = [[t for n, _, t in blocks if n == r["node"]] for host, blocks in pages if host == r["host"]]
+        texts, shapes = [set(t.split()) for page in mine for t in page], collections.Counter(len(page) for page in mine if page)
+        often = collections.Counter(w for text in texts for w in text)
+        # a word's entropy over the texts that have it, against that of a word that all have
+        content = 1 - sum(c * math.log(c) for c in often.values()) / often.total() / math.log(max(2, len(texts)))
+        shape = -sum(c / shapes.total() * math.log(c / shapes.total()) for c in shapes.values()) / math.log(max(2, shapes.total()))
+        assert r["own"] == pytest.approx((content + shape) / 2) and r["words"] == often.total() and r["parent"] == r["node"] // 2
+
+
+def test_deeply_nested_pages():
+    page = main_text.page_blocks("<div>x" * 120_000)
+    assert len(page["blocks"]) == 120_000
+    page = main_text.page_blocks("<div class=menu><nav>x" * 30_000 + "</div>" * 40_000 + "<p>y")
+    assert [b["text"] for b in page["blocks"]] == ["y"]
+
+
+def test_main_text_keeps_clashing_columns(spark, tmp_path):
+    rows = spark.createDataFrame([("<p>a", "u", "old", "kept", "kept")], "html string, url string, text string, _text string, host string")
+    assert main_text.main_text(rows, str(tmp_path / "p")).first().asDict() == {"url": "u", "_text": "kept", "host": "kept", "text": "a"}
+    assert main_text.main_text(rows.limit(0), str(tmp_path / "q")).count() == 0
 
 
 def _sentences(random, words, n):
