@@ -66,6 +66,8 @@ _COMMENT = re.compile(r"comment([-_]?\d+)?")
 #: A branch is cut below this share of the host's mean importance. Each branch starts with this many pages' worth of
 #: full importance, so that one alike on all pages is cut from the fifth page on.
 LEAST_IMPORTANCE, PRIOR_PAGES = 0.2, 1
+#: Words are told apart by a hash with so many values, which bounds what each task hands on about a node.
+FEATURES = 4096
 #: A text is cut if it stands on this share of a host's pages, and on so many.
 COMMON_SHARE, COMMON_PAGES = 0.9, 5
 
@@ -213,15 +215,17 @@ def _weighed_nodes(parsed: DataFrame) -> DataFrame:
     node, n = ["host", "node"], F.col("count").cast("double")
     room = lambda count: F.log(F.greatest(F.col(count), F.lit(2)).cast("double"))
     # content: 1 where every word stands in one text only, 0 where all texts have the same words
+    at = F.xxhash64(*node).alias("at")  # short keys, as there is a row per node and feature
     blocks = parsed.select("host", F.explode("page.blocks").alias("b")).select("host", "b.node", "b.parent", "b.text")
-    texts = blocks.groupBy(*node).agg(F.count("*").alias("texts"), F.first("parent").alias("parent"))
-    words = blocks.select(*node, F.explode(F.array_distinct(F.split("text", " "))).alias("word")).groupBy(*node, F.xxhash64("word").alias("word")).count()
-    content = words.groupBy(*node).agg(F.sum("count").alias("words"), F.sum(n * F.log(n)).alias("repeats"))
+    texts = blocks.groupBy(*node).agg(F.count("*").alias("texts"), F.first("parent").alias("parent")).withColumn("at", at)
+    features = F.array_distinct(F.transform(F.split("text", " "), lambda w: F.pmod(F.xxhash64(w), F.lit(FEATURES)).cast("int")))
+    words = blocks.select(at, F.explode(features).alias("feature")).groupBy("at", "feature").count()
+    content = words.groupBy("at").agg(F.sum("count").alias("words"), F.sum(n * F.log(n)).alias("repeats"))
     # presentation: 1 where no two pages have equally many texts at the node, 0 where all have
     shapes = parsed.select("host", F.explode("page.shapes").alias("s")).groupBy("host", "s.node", "s.n").count()
     shape = shapes.groupBy(*node).agg(F.sum("count").alias("shapes"), F.sum(n * F.log(n)).alias("alike"))
     own = (1 - F.col("repeats") / F.col("words") / room("texts")) + (F.log(F.col("shapes").cast("double")) - F.col("alike") / F.col("shapes")) / room("shapes")
-    return content.join(texts, node).join(shape, node).join(pages, "host").select(*node, "parent", "pages", "words", (own / 2).alias("own"))
+    return content.join(texts, "at").join(shape, node).join(pages, "host").select(*node, "parent", "pages", "words", (own / 2).alias("own"))
 
 
 def _frames_of_hosts(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
