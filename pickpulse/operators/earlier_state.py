@@ -18,9 +18,9 @@ Definitions, per worker:
 For one batch ``B`` the rule is a reverse running maximum over pick cells.  For
 every logout batch at once each pick gets a *death batch*: the first later pick
 batch whose login time reaches the pick's time.  ``L`` only changes at login
-batches, so the search runs over login epochs, with a sparse table of epoch
-maxima descended by ``log2(epochs)`` equi-joins.  No step pairs a worker's picks
-with each other or with all their epochs.
+batches, so the search runs over login epochs: first the next few, and for the rare
+pick that outlives them a sparse table of epoch maxima, descended by ``log2(epochs)``
+equi-joins.  No step pairs a worker's picks with each other or with all their epochs.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from pickpulse.functions.rates import batch_now, row_uid, session_rate
 from pickpulse.operators.live_state import batch_cells, latest_login, state_after_each_cell
 from pickpulse.session import shared_dir
 
+# How many later login epochs each pick brings along.
+_AHEAD = 4
 PICK_COLUMNS = ("user_id", "batch_id", "time_stamp", "session_id", "item", "order_id", "quantity")
 
 
@@ -118,14 +120,18 @@ def user_rates_as_of(events: DataFrame, as_of=None,
 
 # --- every batch at once --------------------------------------------------------
 
-def _epochs(joined: DataFrame) -> DataFrame:
-    """Login epochs holding joined picks: index ``j``, login ``v``, first pick batch ``f``."""
-    per_epoch = joined.groupBy("user_id", "login_batch").agg(
+def _epochs(states: DataFrame) -> DataFrame:
+    """Login epochs holding joined picks: index ``j``, login ``v``, first pick batch ``f``, and the few epochs ``ahead``.
+
+    ``states`` are the states after each cell, so no pick is looked at.
+    """
+    with_picks = states.where((F.col("picks") > 0) & F.col("login_time").isNotNull())
+    per_epoch = with_picks.groupBy("user_id", "login_batch").agg(
         F.max("login_time").alias("v"), F.min("batch_id").alias("f")
     )
     order = Window.partitionBy("user_id").orderBy("login_batch")
-    return per_epoch.select("user_id", "login_batch", "v", "f",
-                            F.row_number().over(order).alias("j"))
+    return per_epoch.select("user_id", "login_batch", "v", "f", F.row_number().over(order).alias("j"),
+                            F.collect_list(F.struct("v", "f")).over(order.rowsBetween(1, _AHEAD)).alias("ahead"))
 
 
 def _first_epoch_reaching(queries: DataFrame, epochs: DataFrame, levels: int) -> DataFrame:
@@ -161,40 +167,48 @@ def _levels(epochs: DataFrame) -> int:
     return max(1, math.ceil(math.log2(most + 1)) + 1)
 
 
-def pick_lifetimes(joined: DataFrame, carried: DataFrame | None = None,
+def pick_lifetimes(picks: DataFrame, states: DataFrame, carried: DataFrame | None = None,
                    sums: tuple[str, ...] = ()) -> DataFrame:
     """Every held pick's birth and death batch.
 
-    ``joined`` holds joined picks (user_id, batch_id, time_stamp, login_time,
-    login_batch).  ``carried`` optionally holds picks already held before the
-    first batch of ``joined`` (user_id, time_stamp, n, batch_id = the batch they
-    are carried from).  Rows are grouped to (user_id, batch_id, t, n); picks not
-    later than their own batch's login never appear.  ``death_batch`` is the
-    first later pick batch whose login reaches ``t`` (null: still held).
-    ``sums`` names columns of ``joined`` to add up beside the count ``n``.
+    ``picks`` are pick rows (user_id, batch_id, time_stamp) and ``states`` the workers' states after
+    each cell; picks without a login are lost.  ``carried`` optionally holds picks already held before the
+    first batch (user_id, time_stamp, n, batch_id = the batch they are carried from).  Rows are
+    grouped to (user_id, batch_id, t, n); picks not later than their own batch's login never
+    appear.  ``death_batch`` is the first later pick batch whose login reaches ``t`` (null: still held).
+    ``sums`` names columns of ``picks`` to add up beside the count ``n``.
+
+    A pick nearly always ends with the next login, so each brings the next few epochs along from the join that
+    gives it its login.  Only picks that outlive these are looked up among all later epochs.
     """
-    # One row per (worker, login epoch): small, read by every descent step, so
-    # it is materialised once in the checkpoint folder, which also cuts the
-    # lineage the iterated joins would otherwise repeat.
-    shared_dir(joined.sparkSession)
-    epochs = _epochs(joined).checkpoint()
-    born = joined.where(F.col("time_stamp") > F.col("login_time"))
-    queries = born.groupBy("user_id", "login_batch", "batch_id", "time_stamp").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in sums]
-    ).join(epochs.select("user_id", "login_batch", "j"), ["user_id", "login_batch"]).select(
-        "user_id", "batch_id", F.col("time_stamp").alias("t"), "n", *sums,
-        (F.col("j") + 1).alias("start"),
-    )
+    # One row per (worker, login epoch): small, read by every step, so it is materialised once in
+    # the checkpoint folder, which also cuts the lineage the iterated joins would otherwise repeat.
+    shared_dir(states.sparkSession)
+    epochs = _epochs(states).checkpoint()
+    at_batch = states.where((F.col("picks") > 0) & F.col("login_time").isNotNull()).select(
+        "user_id", "batch_id", "login_time", "login_batch"
+    ).join(epochs.select("user_id", "login_batch", "j", "ahead"), ["user_id", "login_batch"]).drop("login_batch")
+    queries = picks.join(at_batch, ["user_id", "batch_id"]).where(F.col("time_stamp") > F.col("login_time")).groupBy(
+        "user_id", "batch_id", F.col("time_stamp").alias("t"),
+    ).agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in sums],
+          (F.first("j") + 1).alias("start"), F.first("ahead").alias("ahead"))
     if carried is not None:
-        queries = queries.unionByName(carried.select(
+        first = epochs.where(F.col("j") == 1).select("user_id", F.concat(F.array(F.struct("v", "f")), "ahead").alias("ahead"))
+        queries = queries.unionByName(carried.join(first, "user_id", "left").select(
             "user_id", "batch_id", F.col("time_stamp").alias("t"), F.col("n").cast("bigint"),
-            F.lit(1).cast("int").alias("start"),
+            F.lit(1).cast("int").alias("start"), F.coalesce("ahead", F.array().cast("array<struct<v: bigint, f: bigint>>")).alias("ahead"),
         ))
-    found = _first_epoch_reaching(queries, epochs, _levels(epochs))
-    return found.join(
-        epochs.select("user_id", F.col("j").alias("pos"), F.col("f").alias("death_batch")),
-        ["user_id", "pos"], "left",
-    ).select("user_id", "batch_id", "t", "n", *sums, "death_batch")
+    end = F.get(F.filter("ahead", lambda e: e["v"] >= F.col("t")), F.lit(0))["f"]
+    columns = ["user_id", "batch_id", "t", "n", *sums]
+    near = queries.select(*columns, "start", end.alias("death_batch"), (end.isNull() & (F.size("ahead") >= _AHEAD)).alias("longer"))
+    longer = near.where("longer").select(*columns, "start").checkpoint()
+    found = near.where("not longer").select(*columns, "death_batch")
+    if longer.isEmpty():
+        return found
+    reached = _first_epoch_reaching(longer, epochs, _levels(epochs))
+    return found.unionByName(reached.join(
+        epochs.select("user_id", F.col("j").alias("pos"), F.col("f").alias("death_batch")), ["user_id", "pos"], "left",
+    ).select(*columns, "death_batch"))
 
 
 def held_counts_at(lifetimes: DataFrame, points: DataFrame,
@@ -227,12 +241,13 @@ def _at_logouts(events: DataFrame, logouts: DataFrame, sums: tuple[str, ...] = (
 
     Logouts of workers without a joined pick up to then are dropped.
     """
-    joined = picks_with_login(events).select(
-        "user_id", "batch_id", "time_stamp", "login_time", "login_batch",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in sums])
-    held = held_counts_at(pick_lifetimes(joined, sums=sums), logouts, sums)
-    first_pick = joined.groupBy("user_id").agg(F.min("batch_id").alias("first_pick"))
-    logins = login_at_each_batch(events).select("user_id", "batch_id", "login_time")
+    states = state_after_each_cell(batch_cells(events))
+    known = states.where(F.col("login_time").isNotNull())
+    picks = events.where(F.col("event_type") == S.PICK_CONFIRM).select(
+        "user_id", "batch_id", "time_stamp", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in sums])
+    held = held_counts_at(pick_lifetimes(picks, states, sums=sums), logouts, sums)
+    first_pick = known.where("picks > 0").groupBy("user_id").agg(F.min("batch_id").alias("first_pick"))
+    logins = known.select("user_id", "batch_id", "login_time")
     return (
         logouts.join(held, ["user_id", "batch_id"])
         .join(first_pick, "user_id")

@@ -77,7 +77,7 @@ def _all_fields(spark: SparkSession, docs: DataFrame, id_col: str, text: str,
         F.col(id_col).alias("_id"), value.alias("_v")
     )
     for key, value in _UNLIMITED_RECURSION.items():
-        spark.conf.set(key, value)
+        spark.conf.set(key, value)  # for the session, as the limits are read when the plan runs
     return spark.sql(
         """
         WITH RECURSIVE nodes(_id, key, value) AS (

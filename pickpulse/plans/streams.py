@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pickpulse import schema as S
 from pickpulse.session import accept_repeated_keys, new_output_dir
-from pickpulse.sources.messages import file_stream, sharded_source, subscribe, with_clock
+from pickpulse.sources.messages import file_stream, sharded_source, stream_path, subscribe, topic_source, with_clock
 from pickpulse.sources.tables import read_table, table_path
 from pickpulse.operators import words
 from pickpulse.streaming import counts_job, live_job, logout_job, session_job, shard_job, state_job, text_streams, zone_job
@@ -31,6 +31,14 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_stream(spark, path, spark.read.parquet(path).schema, FILES_PER_TRIGGER)
 
 
+def _topic_stream(spark: SparkSession, data_dir: str, topics: str) -> DataFrame:
+    """The stored message log as a stream of the given topics, as a live job gets them from the bus."""
+    path = table_path(data_dir, "topic_messages")
+    accept_repeated_keys(spark)
+    options = {"path": stream_path(path), "maxFilesPerTrigger": str(FILES_PER_TRIGGER)}
+    return topic_source(spark, topics, "parquet", options, spark.read.parquet(path).schema)
+
+
 def run_live_job(spark: SparkSession, source: DataFrame, cfg: live_job.LiveJobConfig) -> None:
     """Run the live job over a bounded stream until it is drained."""
     query = live_job.start(source, cfg, os.path.join(cfg.root, "_checkpoint"),
@@ -42,7 +50,7 @@ def run_live_job(spark: SparkSession, source: DataFrame, cfg: live_job.LiveJobCo
 
 def _live(spark: SparkSession, data_dir: str, instance_id=None) -> live_job.LiveJobConfig:
     cfg = live_job.LiveJobConfig(root=new_output_dir(spark, "live_job"), instance_id=instance_id)
-    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    source = _topic_stream(spark, data_dir, S.PICK_TOPIC)
     run_live_job(spark, source, cfg)
     return cfg
 
@@ -95,7 +103,7 @@ def quiet_topic_rates(spark: SparkSession, data_dir: str, quiet: int = 240) -> D
     ticks = last.select(F.explode(F.sequence(F.lit(1), F.lit(quiet))).alias("n"), "last").select(
         F.timestamp_millis(F.unix_millis("last") + F.col("n") * cfg.interval_ms).alias("tick"))
     ticks.write.parquet(cfg.folder("ticks"))
-    source = with_clock(subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC),
+    source = with_clock(_topic_stream(spark, data_dir, S.PICK_TOPIC),
                         file_stream(spark, cfg.folder("ticks"), ticks.schema))
     run_live_job(spark, source, cfg)
     return live_job.read_board(spark, cfg)
@@ -105,7 +113,7 @@ def logout_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each logout on the pick topic, the shift just ended and the worker's earlier ones."""
     cfg = live_job.LiveJobConfig(root=new_output_dir(spark, "logout_history"))
     logout_job.take_over(read_table(spark, data_dir, "archived_events"), cfg)
-    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    source = _topic_stream(spark, data_dir, S.PICK_TOPIC)
     _await(logout_job.start(source, cfg, cfg.folder("_checkpoint"), trigger={"availableNow": True}))
     return logout_job.read_history(spark, cfg)
 
@@ -125,7 +133,7 @@ def live_state_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over each worker's state from the archive, keep it up with the pick topic, and return it."""
     cfg = live_job.LiveJobConfig(root=new_output_dir(spark, "worker_states"))
     state_job.take_over(read_table(spark, data_dir, "archived_events"), cfg)
-    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    source = _topic_stream(spark, data_dir, S.PICK_TOPIC)
     for query in state_job.start(source, cfg, trigger={"availableNow": True}):
         _await(query)
     return state_job.read_states(spark, cfg)
@@ -134,7 +142,7 @@ def live_state_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_pick_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's running pick total over the pick topic, kept by a streaming aggregate."""
     cfg = live_job.LiveJobConfig(root=new_output_dir(spark, "running_counts"))
-    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    source = _topic_stream(spark, data_dir, S.PICK_TOPIC)
     _await(counts_job.start(source, cfg, cfg.folder("_checkpoint"), trigger={"availableNow": True}))
     return counts_job.read_running_counts(spark, cfg)
 
@@ -142,7 +150,7 @@ def running_pick_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor board over the pick topic: picks, units and workers per zone and five minutes."""
     root = new_output_dir(spark, "zone_board")
-    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.PICK_TOPIC)
+    source = _topic_stream(spark, data_dir, S.PICK_TOPIC)
     _await(zone_job.start(source, root, trigger={"availableNow": True}))
     return zone_job.read_board(spark, root)
 
@@ -196,7 +204,7 @@ def sliding_word_counts(spark: SparkSession, data_dir: str, length_ms: int = 600
 def session_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier session job over its topic; returns the final user rate table."""
     cfg = session_job.SessionJobConfig(root=new_output_dir(spark, "session_job"))
-    source = subscribe(_table_stream(spark, data_dir, "topic_messages"), S.EARLIER_TOPIC)
+    source = _topic_stream(spark, data_dir, S.EARLIER_TOPIC)
     query = session_job.start(source, cfg, os.path.join(cfg.root, "_checkpoint"),
                               trigger={"availableNow": True})
     _await(query)

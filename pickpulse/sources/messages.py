@@ -8,6 +8,7 @@ how history is replayed and how the jobs are tested.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +25,12 @@ def topic_list(topics: str | list[str]) -> list[str]:
 
 
 def topic_source(spark: SparkSession, topics: str, fmt: str = "kafka",
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None, schema=None) -> DataFrame:
     """Subscribe a streaming DataFrame to a comma-separated list of topics.
 
     With the ``kafka`` format the connector columns are renamed to the stored
     log's names (``kafka_partition``, ``kafka_offset``, ``msg_key``, ``arrival_ts``).
+    A file format streams a stored log, and needs its ``schema`` and a ``path`` among the options.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
@@ -41,7 +43,8 @@ def topic_source(spark: SparkSession, topics: str, fmt: str = "kafka",
             "value",
             F.col("timestamp").alias("arrival_ts"),
         )
-    return reader.load().where(F.col("topic").isin(topic_list(topics)))
+    reader = reader if schema is None else reader.schema(schema)
+    return subscribe(reader.load(), topics)
 
 
 def subscribe(messages: DataFrame, topics: str | list[str]) -> DataFrame:
@@ -111,17 +114,16 @@ def with_clock(messages: DataFrame, ticks: DataFrame, time_col: str = "arrival_t
     return messages.withColumn("is_tick", F.lit(False)).unionByName(clock, allowMissingColumns=True)
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None):
-    """A streaming read of stored Parquet files with a fixed schema.
+def stream_path(path: str) -> str:
+    """``path`` for a streaming file source, which lists folders: a single file becomes a one-file pattern."""
+    if os.path.isfile(path) or path.endswith(".parquet"):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
 
-    ``path`` is a folder or a single file (read through a one-file pattern,
-    since streaming file sources list folders).
-    """
-    import os
 
-    if os.path.isfile(path) or path.endswith(".parquet"):
-        path = path[:-1] + "[" + path[-1] + "]"
+def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None):
+    """A streaming read of stored Parquet files, in a folder or a single one, with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))

@@ -135,7 +135,8 @@ def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders, open_
         "user_id", "batch_id", "time_stamp").join(at_batch, ["user_id", "batch_id"])
     carried = None if held is None else held.withColumn(
         "batch_id", F.lit(prev_clock - 1).cast("bigint"))
-    lifetimes = pick_lifetimes(joined, carried).persist()
+    picks = events.where(F.col("event_type") == S.PICK_CONFIRM).select("user_id", "batch_id", "time_stamp")
+    lifetimes = pick_lifetimes(picks, states, carried).persist()
     try:
         def holders_until(last):
             found = joined.where(F.col("batch_id") <= last).select("user_id")

@@ -6,7 +6,9 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from pickpulse.operators.words import word_counts
 from pickpulse.sources.messages import decode_payload, micro_batches, subscribe
+from pickpulse.sources.text import text_scan
 
 
 def _log(spark, rows):
@@ -43,3 +45,12 @@ def test_arrival_batches_floor_on_the_interval(spark):
     assert rows[2].batch_end == (start + 2) * 15_000
     assert micro_batches(log, "arrival_ts", 15_000).select(F.max("batch_id")).first()[0] \
         == start + 1
+
+
+def test_text_files_are_read_line_by_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("Tote  7 \n\n\tlate shift\n")
+    (tmp_path / "b.txt").write_text("é")
+    found = text_scan(spark, str(tmp_path)).collect()
+    assert sorted((r["source_file"][-5:], r["line"]) for r in found) == [("a.txt", ""), ("a.txt", "\tlate shift"), ("a.txt", "Tote  7 "), ("b.txt", "é")]
+    counts = dict(word_counts(text_scan(spark, str(tmp_path))).collect())
+    assert counts["Tote"] == 1 and counts[""] == 2
