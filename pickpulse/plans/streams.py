@@ -201,11 +201,18 @@ def sliding_word_counts(spark: SparkSession, data_dir: str, length_ms: int = 600
     return words.spread_to_windows(stored, length_ms, slide_ms)
 
 
-def session_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier session job over its topic; returns the final user rate table."""
+def _session_job(spark: SparkSession, data_dir: str) -> session_job.SessionJobConfig:
     cfg = session_job.SessionJobConfig(root=new_output_dir(spark, "session_job"))
     source = _topic_stream(spark, data_dir, S.EARLIER_TOPIC)
-    query = session_job.start(source, cfg, os.path.join(cfg.root, "_checkpoint"),
-                              trigger={"availableNow": True})
-    _await(query)
-    return session_job.read_user_rates(spark, cfg)
+    _await(session_job.start(source, cfg, os.path.join(cfg.root, "_checkpoint"), trigger={"availableNow": True}))
+    return cfg
+
+
+def session_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier session job over its topic; returns the final user rate table."""
+    return session_job.read_user_rates(spark, _session_job(spark, data_dir))
+
+
+def held_picks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier session job over its topic; returns the picks that each worker still holds."""
+    return session_job.read_held_picks(spark, _session_job(spark, data_dir))

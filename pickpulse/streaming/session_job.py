@@ -6,6 +6,7 @@ arrival batches:
 * archive every valid event with nine columns (time, user, session, type,
   item, order, tote, quantity, location) and its batch;
 * append one history row per logout with the session's final rate;
+* keep the picks that each worker still holds: a new login prunes them at the next pick;
 * upsert every worker's rate: the user rate table is rewritten for all workers
   holding a count, rated against the stream's clock.
 
@@ -185,10 +186,13 @@ def _outputs(spark, parsed, epoch, cfg, prev_clock, held, logins, holders, open_
 
         # Every worker's rate at the clock.
         still_held = lifetimes.where(F.col("death_batch").isNull())
+        counting = holders_until(clock)
+        E.write_epoch(counting.join(still_held.groupBy("user_id", "t").agg(F.sum("n").cast("bigint").alias("n")), "user_id", "left").select(
+            "user_id", F.col("t").alias("time_stamp"), "n"), cfg.folder("held_picks"), epoch)
         counts = still_held.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("pick_count"))
         last_login = states.where(F.col("next_batch").isNull() & F.col("login_time").isNotNull()) \
             .select("user_id", "login_time")
-        rates = (holders_until(clock).join(counts, "user_id", "left").join(last_login, "user_id")
+        rates = (counting.join(counts, "user_id", "left").join(last_login, "user_id")
                  .select("user_id", F.coalesce("pick_count", F.lit(0)).cast("bigint")
                          .alias("pick_count"), "login_time"))
         end = batch_now(F.lit(clock).cast("bigint"), cfg.interval_ms)
@@ -220,6 +224,15 @@ def read_user_rates(spark: SparkSession, cfg: SessionJobConfig) -> DataFrame:
     return latest if latest is not None else spark.createDataFrame([], RATES)
 
 
+def read_held_picks(spark: SparkSession, cfg: SessionJobConfig) -> DataFrame:
+    """Per worker with a count, the times of the picks that no login has pruned, as of the latest micro-batch."""
+    rows = E.read_latest_epoch(spark, cfg.folder("held_picks"), HELD)
+    if rows is None:
+        rows = spark.createDataFrame([], HELD)
+    times = F.collect_list(F.array_repeat("time_stamp", F.col("n").cast("int")))  # a worker without held picks has one row of nulls
+    return rows.groupBy("user_id").agg(F.sort_array(F.flatten(times)).alias("picks"))
+
+
 def read_history(spark: SparkSession, cfg: SessionJobConfig) -> DataFrame:
     """The session history: per row id, the row of the latest micro-batch."""
     rows = E.read_epochs(spark, cfg.folder("history"))

@@ -113,6 +113,7 @@ def test_session_job_resumes_without_loss_or_repeats(spark, split):
     events, clock = _replay(spark, split_dir, S.EARLIER_INTERVAL_MS, S.EARLIER_TOPIC)
     expected = earlier_state.user_rates_as_of(events, clock, S.EARLIER_INTERVAL_MS)
     assert_same_rows(rows_of(session_job.read_user_rates(spark, cfg)), rows_of(expected))
+    assert_same_rows(rows_of(session_job.read_held_picks(spark, cfg)), rows_of(earlier_state.pruned_picks(events, clock)))
     expected_history = earlier_state.session_history(events).select("user_id", "pick_rate",
                                                                     "time_stamp")
     actual_history = session_job.read_history(spark, cfg).select("user_id", "pick_rate",
