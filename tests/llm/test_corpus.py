@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small made-up rows."""
 
+import base64
 import collections
 import itertools
 import math
@@ -8,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -251,6 +253,37 @@ def test_language_of_held_out_texts(spark, odd, empty):
     assert language.detect(empty, language.fit(empty.selectExpr("text", "text AS lang"), PIECES)).count() == 0
 
 
+def _segmentations(word, probability):
+    """Total probability of all ways to cut the word into known pieces, listed one by one."""
+    if not word:
+        return 1.0
+    return sum(p * _segmentations(word[len(piece):], probability) for piece, p in probability.items() if word.startswith(piece))
+
+
+def test_words_sum_all_segmentations(tmp_path):
+    pieces = [b"a", b"ab", b"abab", b"ba", b"the longest".replace(b" ", b""), b"longest", b"est", b"babababababab", "\u0436\u0436\u0436\u0436\u0436".encode()]
+    (tmp_path / "ranks").write_bytes(b"".join(base64.b64encode(p) + b" %d\n" % i for i, p in enumerate(pieces)))
+    known = language.read_pieces(str(tmp_path / "ranks"))
+    singles = [bytes([b]) for b in np.flatnonzero(language.LETTERS)]
+    names = sorted({*pieces, *singles})
+    table = np.random.default_rng(0).uniform(0.01, 0.2, (len(names), 2))
+    words = [b"a", b"abababa", b"thelongest", b"babababababababa", b"xthelongesty" + b"ab" * 3, "\u0436".encode() * 6, b"z" * 30]
+    data, end = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(w) for w in words])
+    index = pd.Index(known.codes)
+    found = language.log_likelihoods(data, end - [len(w) for w in words], end, index, known.number, table)
+    for k in range(2):
+        want = [math.log(_segmentations(w, dict(zip(names, table[:, k].tolist(), strict=True)))) for w in words]
+        assert found[:, k].tolist() == pytest.approx(want)
+    # a word of 3,000 bytes: cut where only single bytes fit, its parts' sums multiply
+    long = (b"abababa" + b"z") * 375
+    whole = language.log_likelihoods(np.frombuffer(long, np.uint8), np.array([0]), np.array([len(long)]), index, known.number, table)
+    part = language.log_likelihoods(np.frombuffer(long[:8], np.uint8), np.array([0]), np.array([8]), index, known.number, table)
+    assert whole[0].tolist() == pytest.approx((375 * part[0]).tolist())
+    counts = language.piece_counts([b"abababa", b"est"], np.array([[2.0, 0], [0, 1.0]]), index, known.number, table)
+    lengths = np.array([len(n) for n in names])
+    assert (counts.T @ lengths).tolist() == pytest.approx([14.0, 3.0])
+
+
 def test_toxicity_of_held_out_texts(spark, odd, empty):
     random = np.random.default_rng(0)
     words = [f"{a}{b}" for a in "bdfgk" for b in ("an", "or", "um", "el")]
