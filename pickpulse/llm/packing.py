@@ -2,8 +2,9 @@
 
 Pieces are packed by length alone: a histogram of at most `capacity` lengths is planned on
 the driver, whatever the number of documents. The longest length is taken first and its gap is
-looked up in sums of one, two and three available lengths; a combination that fills it exactly
-is used as often as the counts allow. Gaps without such a combination take the best fit.
+looked up in an index of the sums of one, two and three available lengths; a combination that fills
+it exactly is used as often as the counts allow. Gaps without such a combination take the best fit,
+and what is left of them is looked up again.
 Pieces then find their place in the plan by their rank among pieces of the same length.
 """
 
@@ -32,61 +33,88 @@ class Plan(NamedTuple):
     offset: np.ndarray
 
 
-def _exact(gap: int, left: np.ndarray) -> tuple[int, ...] | None:
-    """One, two or three available lengths whose sum is `gap`; fewest, then largest first."""
-    if left[gap]:
-        return (gap,)
+class Sums:
+    """Index of the sums that one, two and three available lengths give, kept while counts fall.
 
-    def pair(total: int, below: int) -> tuple[int, int] | None:
-        low = -(-total // 2)
-        first = np.arange(min(total - 1, below), low - 1, -1)
-        fits = (left[first] > 0) & (left[total - first] > (total == 2 * first)) if len(first) else first
-        return (int(first[fits.argmax()]), total - int(first[fits.argmax()])) if len(first) and fits.any() else None
+    `pairs[total]` and `triples[total]` hold the largest member of a combination with that sum.
+    As counts only fall, a combination that ran out never comes back: its entry moves on to the
+    next smaller member and stays there, so all look-ups together pass each member once.
+    """
 
-    if found := pair(gap, gap):
-        return found
-    for longest in np.flatnonzero(left[: gap - 1])[::-1].tolist():
-        if 3 * longest < gap:
-            return None
-        left[longest] -= 1
-        found = pair(gap - longest, longest)
-        left[longest] += 1
-        if found:
-            return (longest, *found)
-    return None
+    def __init__(self, counts: dict[int, int], capacity: int):
+        self.left = [counts.get(length, 0) for length in range(capacity + 1)]
+        self.pairs = [max(0, total - 1) for total in range(capacity + 1)]
+        self.triples = [max(0, total - 2) for total in range(capacity + 1)]
+
+    def _is_pair(self, total: int, member: int) -> bool:
+        return self.left[member] > (2 * member == total) and self.left[total - member] > 0
+
+    def _pair(self, total: int) -> int:
+        """The larger length of a pair with this sum, or 0."""
+        member = self.pairs[total]
+        while 2 * member >= total and member and not self._is_pair(total, member):
+            member -= 1
+        self.pairs[total] = member = member if 2 * member >= total else 0
+        return member
+
+    def _pair_beside(self, total: int, third: int) -> int:
+        """The same with one piece of length `third` taken, without moving the entry."""
+        if not self._pair(total):
+            return 0
+        self.left[third] -= 1
+        member = self.pairs[total]
+        while 2 * member >= total and not self._is_pair(total, member):
+            member -= 1
+        self.left[third] += 1
+        return member if 2 * member >= total else 0
+
+    def filling(self, gap: int) -> list[int]:
+        """The fewest lengths, at most three, whose sum is `gap`, largest first; none if there are none."""
+        if self.left[gap]:
+            return [gap]
+        if member := self._pair(gap):
+            return [member, gap - member]
+        longest = self.triples[gap]
+        while 3 * longest >= gap:
+            if self.left[longest] and (member := self._pair_beside(gap - longest, longest)):
+                self.triples[gap] = longest
+                return [longest, member, gap - longest - member]
+            longest -= 1
+        self.triples[gap] = 0
+        return []
 
 
 def plan(counts: dict[int, int], capacity: int) -> Plan:
     """Place `counts` pieces of each length, from 1 to `capacity`, into as few sequences as it can."""
-    left = np.zeros(capacity + 1, dtype=np.int64)
-    for length, n in counts.items():
-        left[length] = n
-    used, sequences, slots = Counter(), 0, []
+    sums = Sums(counts, capacity)
+    left, used, sequences, slots = sums.left, Counter(), 0, []
     for longest in range(capacity, 0, -1):
         while left[longest]:
+            pattern, gap, fits = [longest], capacity - longest, longest
             left[longest] -= 1
-            gap = capacity - longest
-            filled = _exact(gap, left) if gap else ()
-            pattern = [longest, *(filled or ())]
-            if filled is None:  # best fit: the longest that still fits, again and again
-                left_now = left.copy()
-                while gap and (fits := np.flatnonzero(left_now[1 : gap + 1])).size:
-                    best = int(fits[-1]) + 1
-                    times = min(int(left_now[best]), gap // best)
-                    pattern += [best] * times
-                    left_now[best] -= times
-                    gap -= best * times
-            left[longest] += 1
+            while gap:
+                found = sums.filling(gap)
+                if not found:  # best fit: the longest that still fits, then what fills the rest
+                    fits = min(fits, gap)
+                    while fits and not left[fits]:
+                        fits -= 1
+                    if not fits:
+                        break
+                    found = [fits]
+                for length in found:
+                    left[length] -= 1
+                pattern += found
+                gap -= sum(found)
             members = Counter(pattern)
-            times = min(int(left[x]) // n for x, n in members.items())
+            again = min(left[length] // n for length, n in members.items())
             at = 0
             for length in pattern:
                 slots.append((length, used[length], sequences, at))
-                used[length] += times
+                used[length] += again + 1
                 at += length
             for length, n in members.items():
-                left[length] -= times * n
-            sequences += times
+                left[length] -= again * n
+            sequences += again + 1
     slots.sort()
     table = np.array(slots, dtype=np.int64).reshape(-1, 4)
     return Plan((table[:, 0] << 44) + table[:, 1], table[:, 1], table[:, 2], table[:, 3])
