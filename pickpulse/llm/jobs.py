@@ -62,13 +62,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """Trusted positives against unlabelled documents, both outside the held-out fold.
 
-    The prior is the positives' share of the labelled documents.
+    Labels of bad quality are not used.
     """
     known = _labelled(spark, folder, "quality").where(fold("doc_id", 5) != 0)
-    prior = read(spark, folder, "labels").where(fold("doc_id", 5) != 0).agg(F.avg("quality")).first()[0]
     anything = read(spark, folder, "documents").select("doc_id", "text").where(fold("doc_id", 5) != 0)
     positives = bounded_sample(known.where("label = 1"), "doc_id", TRAINING_ROWS)
-    return quality.fit(positives, bounded_sample(anything, "doc_id", TRAINING_ROWS), 0.5 if prior is None else prior)
+    return quality.fit(positives, bounded_sample(anything, "doc_id", TRAINING_ROWS))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

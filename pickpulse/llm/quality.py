@@ -3,6 +3,7 @@
 Positive-unlabelled learning: the risk of the negative class is what the unlabelled texts
 show beyond the share `prior` of positives among them, and never falls below zero
 (Kiryo et al., 2017, "Positive-Unlabeled Learning with Non-Negative Risk Estimator").
+The prior itself is estimated from the same two samples, so no negative label is ever needed.
 The classifier is a small network over measures of a text's form: shares of letters,
 capitals, digits and symbols, word and line lengths, repetition.
 """
@@ -80,25 +81,9 @@ def measures(df: DataFrame, text: str = "text", into: str = "measures") -> DataF
     return df.withColumn(into, measure(F.col(text)))
 
 
-def fit(
-    positives: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text",
-    steps: int = 1500, units: int = 12, rate: float = 0.02, seed: int = 7,
-) -> QualityModel:
-    """Minimise the non-negative PU risk of the logistic loss over two bounded samples.
-
-    Only the samples' measures, some twenty numbers a text, reach the driver. Without
-    positives or without unlabelled texts the model gives every text the prior.
-    """
-    x, u = (
-        np.array([r[0] for r in measures(d.select(text), text).select("measures").toLocalIterator()])
-        for d in (positives, unlabelled)
-    )
-    prior = min(max(prior, 0.01), 0.99)
+def _train(x: np.ndarray, u: np.ndarray, weight: float, share: float, steps: int, units: int, rate: float, seed: int) -> QualityModel:
+    """Minimise `weight` x the positives' loss + max(0, the unlabelled texts' loss as negatives - `share` x that of the positives)."""
     random = np.random.default_rng(seed)
-    if not len(x) or not len(u):
-        wide = 3 + len(CLASSES) + 2
-        flat = np.append(np.zeros(units), np.log(prior / (1 - prior)))
-        return QualityModel(np.zeros(wide), np.ones(wide), np.zeros((wide + 1, units)), flat)
     model = QualityModel(
         u.mean(axis=0), u.std(axis=0) + 1e-3,
         random.normal(0, 0.3, (u.shape[1] + 1, units)), np.append(random.normal(0, 0.3, units), 0.0),
@@ -107,11 +92,11 @@ def fit(
     for step in range(1, steps + 1):
         (hp, xp), (hu, xu) = _forward(model, x), _forward(model, u)
         p, q = (1 / (1 + np.exp(-np.clip(h @ model.output, -30, 30))) for h in (hp, hu))
-        negative = -np.log(1 - q + 1e-12).mean() + prior * np.log(1 - p + 1e-12).mean()
+        negative = -np.log(1 - q + 1e-12).mean() + share * np.log(1 - p + 1e-12).mean()
         # slopes of the loss by the network's output: positives as positive, and the negative part
-        slope_p, slope_u = -prior * p / len(p), q / len(q)
+        slope_p, slope_u = -share * p / len(p), q / len(q)
         if negative >= 0:
-            slope_p = slope_p + prior * (p - 1) / len(p)
+            slope_p = slope_p + weight * (p - 1) / len(p)
         else:  # the estimate went below zero, which only overfitting does: step back from it
             slope_p, slope_u = -slope_p, -slope_u
         slopes = [0.0, 0.0]
@@ -126,6 +111,52 @@ def fit(
     return model
 
 
+def estimate_prior(x: np.ndarray, u: np.ndarray, steps: int = 100, units: int = 12, rate: float = 0.02, seed: int = 7) -> float:
+    """The share of positives among unlabelled rows `u`, told from them and the positives `x` alone.
+
+    A classifier of positives against unlabelled rows, learned on one half, orders the other half.
+    Among the rows above any score the unlabelled ones hold at least `prior` x the positives' share,
+    and hardly more where negatives are rare. So the least ratio of the two shares is the prior, each
+    ratio taken with its sampling error (Garg et al., 2021, "Mixture Proportion Estimation and PU
+    Learning"). Both halves are used in turn. Training stops early, as a classifier that knows its
+    half by heart orders the other one badly. With under two rows on a side the answer is 0.5.
+    """
+    if min(len(x), len(u)) < 2:
+        return 0.5
+    found = []
+    for half in (0, 1):
+        model = _train(x[half::2], u[half::2], 1.0, 0.0, steps, units, rate, seed)
+        p, q = (np.sort(_probability(model, rows[1 - half :: 2])) for rows in (x, u))
+        above_p, above_q = (1 - np.searchsorted(scores, p) / len(scores) for scores in (p, q))
+        error = np.sqrt(np.log(40) / 2 / len(p)) + np.sqrt(np.log(40) / 2 / len(q))
+        best = np.argmin((above_q + error) / above_p)
+        found.append(above_q[best] / above_p[best])
+    return float(np.clip(np.mean(found), 0.01, 0.99))
+
+
+def fit(
+    positives: DataFrame, unlabelled: DataFrame, prior: float | None = None, text: str = "text",
+    steps: int = 1500, units: int = 12, rate: float = 0.02, seed: int = 7,
+) -> QualityModel:
+    """Minimise the non-negative PU risk of the logistic loss over two bounded samples.
+
+    `prior`, the share of positives among the unlabelled texts, is estimated from the samples if it
+    isn't given. Only the samples' measures, some twenty numbers a text, reach the driver. Without
+    positives or without unlabelled texts the model gives every text the prior (0.5 if not given).
+    """
+    x, u = (
+        np.array([r[0] for r in measures(d.select(text), text).select("measures").toLocalIterator()])
+        for d in (positives, unlabelled)
+    )
+    if not len(x) or not len(u):
+        prior, wide = min(max(0.5 if prior is None else prior, 0.01), 0.99), 3 + len(CLASSES) + 2
+        flat = np.append(np.zeros(units), np.log(prior / (1 - prior)))
+        return QualityModel(np.zeros(wide), np.ones(wide), np.zeros((wide + 1, units)), flat)
+    x, u = (rows[np.lexsort(rows.T)] for rows in (x, u))  # the same halves however the rows arrive
+    prior = estimate_prior(x, u, units=units, rate=rate, seed=seed) if prior is None else min(max(prior, 0.01), 0.99)
+    return _train(x, u, prior, prior, steps, units, rate, seed)
+
+
 def score(df: DataFrame, model: QualityModel, text: str = "text", into: str = "quality_score") -> DataFrame:
     """`df` with the double column `into`: how likely each whole text is of good quality, 0 to 1.
 
