@@ -6,7 +6,8 @@ As a document must hold a whole window, the window's rarest shingle is all the p
 that the join needs. Document places with that shingle are kept if the window fits
 between the document's ends there, and the window's words are then compared one by one.
 
-Two fixed-size bit tables tell the tasks which shingles matter, however large the benchmark is.
+Two Bloom filters tell the tasks which shingles matter. They grow with the benchmark, up to
+`MOST_SLICES`; beyond that more places are looked at in the join, with the same result.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ from pickpulse.llm.rows import row_key
 from pickpulse.llm.words import ALPHANUMERIC, Words, in_slices, mix, split_words
 
 WINDOW, SHINGLE = 13, 3
-#: Slots of a bit table: a megabyte, whatever the benchmark's size.
-SLOTS = 1 << 23
+#: A filter is made of slices of 64 kB, each built by a task of its own from about `PER_SLICE` codes
+#: (21 bits a code: one code in 2,000 passes by chance). The largest filter has 128 MB, for 50 million codes.
+SLICE_BITS, PER_SLICE, MOST_SLICES, PROBES = 1 << 19, 25_000, 2048, 4
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,18 +39,38 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, code[at]
 
 
-def _bits(codes: DataFrame, name: str) -> np.ndarray:
-    """A table of SLOTS bits with those of all codes set; the driver gets at most one row per byte."""
-    slot = F.pmod(F.col(name), F.lit(SLOTS))
-    rows = codes.groupBy((slot / 8).cast("int").alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (slot % 8).cast("int"))).alias("bits"))
-    found, table = rows.toPandas(), np.zeros(SLOTS // 8, dtype=np.uint8)
-    table[found["byte"]] = found["bits"]
+def _probe(code: np.ndarray, probe: int) -> np.ndarray:
+    """The bit within its slice that a code's given probe looks at."""
+    return mix(code * np.uint64(2 * probe + 1) + np.uint64(probe)) % np.uint64(SLICE_BITS)
+
+
+def bloom_filter(codes: DataFrame, name: str = "code") -> np.ndarray:
+    """The filter of all codes in a column, a row of bytes per slice; repeated codes count once."""
+    distinct = codes.select(F.col(name).alias("code")).distinct()
+    slices = min(MOST_SLICES, distinct.count() // PER_SLICE + 1)
+
+    def fill(part: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(SLICE_BITS, dtype=bool)
+        for probe in range(PROBES):
+            bits[_probe(part["code"].to_numpy().view(np.uint64), probe)] = True
+        return pd.DataFrame({"slice": [part["slice"].iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    dealt = distinct.withColumn("slice", (F.shiftrightunsigned("code", 32) % slices).cast("int"))
+    table = np.zeros((slices, SLICE_BITS // 8), dtype=np.uint8)
+    for row in dealt.groupBy("slice").applyInPandas(fill, "slice int, bits binary").toLocalIterator():
+        table[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     return table
 
 
-def _known(table: np.ndarray, code: np.ndarray) -> np.ndarray:
-    slot = code.view(np.int64) % SLOTS
-    return (table[slot // 8] >> (slot % 8).astype(np.uint8)) & 1 == 1
+def passing(table: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Places of the codes that pass the filter: all that it was made of, and few others."""
+    at = np.arange(len(code))
+    for probe in range(PROBES):  # most codes fail the first probe, so the others cost little
+        some = code[at]
+        bit = _probe(some, probe)
+        part = (some >> np.uint64(32)) % np.uint64(len(table))
+        at = at[(table[part, bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    return at
 
 
 def _text(words: Words, first: int, last: int) -> str:
@@ -87,7 +110,7 @@ def _frequencies(docs: DataFrame, text: str, table: np.ndarray, sizes: list[int]
         for batch in batches:
             for texts in in_slices(batch["text"]):
                 words = split_words(texts, ALPHANUMERIC)
-                codes = [code[_known(shared.value, code)] for size in sizes for _, code in (_shingles(words, size),)]
+                codes = [code[passing(shared.value, code)] for size in sizes for _, code in (_shingles(words, size),)]
                 code, n = np.unique(np.concatenate(codes), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"code": code.view(np.int64), "n": n.astype(np.int64)})
 
@@ -106,7 +129,7 @@ def _candidates(docs: DataFrame, text: str, table: np.ndarray, sizes: list[int])
         places: list[list] = [[] for _ in range(len(texts))]
         for size in sizes:
             at, code = _shingles(words, size)
-            hit = np.flatnonzero(_known(shared.value, code))
+            hit = passing(shared.value, code)
             for i, c in zip(at[hit].tolist(), code[hit].view(np.int64).tolist(), strict=True):
                 row = int(words.row[i])
                 first, last = max(int(bounds[row]), i - WINDOW + 1), min(int(bounds[row + 1]), i + WINDOW)
@@ -135,7 +158,7 @@ def overlaps(
     windows = _windows(items.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))).checkpoint()
     sizes = sorted({min(SHINGLE, r["size"]) for r in windows.select("size").distinct().collect()})
     named = docs.select(F.col(key), row_key(key, text).alias("row_key"), F.col(text).alias("text"))
-    frequency = _frequencies(docs, text, _bits(windows, "code"), sizes or [SHINGLE])
+    frequency = _frequencies(docs, text, bloom_filter(windows), sizes or [SHINGLE])
     prefixes = (
         windows.join(frequency, "code")  # a window with a shingle that no document has can't occur
         .groupBy("window", "size").agg(
@@ -146,7 +169,7 @@ def overlaps(
         .where(F.col("seen") == F.col("size") - F.least(F.lit(SHINGLE), F.col("size")) + 1)
         .select("window", "size", "prefix.*", "items").checkpoint()
     )
-    scanned = _candidates(named, "text", _bits(prefixes, "code"), sizes or [SHINGLE]).select(key, "row_key", "found").checkpoint()
+    scanned = _candidates(named, "text", bloom_filter(prefixes), sizes or [SHINGLE]).select(key, "row_key", "found").checkpoint()
     places = scanned.select("row_key", "found.n_words", F.explode("found.places").alias("place")).select("row_key", "n_words", "place.*")
     start = F.col("at") - F.col("offset")
     inside = F.slice(F.split("words", " "), start - F.col("from") + 1, F.col("size"))
