@@ -78,6 +78,35 @@ def test_plan_uses_exact_complements():
     assert plan.sequence.max() + 1 <= 3
 
 
+def test_index_of_sums_equals_enumeration():
+    random = np.random.default_rng(5)
+    for _ in range(20):
+        sums = packing.Sums({int(n): int(random.integers(1, 4)) for n in random.integers(1, 40, 12)}, 60)
+        while any(sums.left):
+            pieces = sorted((n for n, count in enumerate(sums.left) for _ in range(count)), reverse=True)
+            for gap in range(1, 61):
+                fitting = [c for size in (1, 2, 3) for c in itertools.combinations(pieces, size) if sum(c) == gap]
+                best = min(fitting, key=lambda c: (len(c), -c[0]), default=())
+                found = sums.filling(gap)
+                assert sum(found) == sum(best) and (len(found), found[:1]) == (len(best), list(best[:1]))
+                assert all(found.count(n) <= sums.left[n] for n in found)
+            for n in random.choice(pieces, min(4, len(pieces)), replace=False).tolist():
+                sums.left[n] -= 1
+
+
+def test_plan_places_every_piece_once():
+    counts = {700: 5, 648: 9, 500: 3, 100: 40, 1: 7, 2048: 2}
+    plan, filled = packing.plan(counts, 2048), {}
+    for length, count in counts.items():
+        for rank in range(count):
+            slot = np.searchsorted(plan.code, (length << 44) + rank, side="right") - 1
+            filled.setdefault(int(plan.sequence[slot] + rank - plan.rank[slot]), []).append((int(plan.offset[slot]), length))
+    for pieces in filled.values():
+        pieces.sort()
+        assert [at for at, _ in pieces] == [sum(n for _, n in pieces[:k]) for k in range(len(pieces))] and sum(n for _, n in pieces) <= 2048
+    assert len(filled) == -(-sum(n * count for n, count in counts.items()) // 2048)
+
+
 def test_groups_equal_brute_force(spark, odd, empty):
     random = np.random.default_rng(3)
     base = [int(x) for x in random.integers(0, 1 << 62, 20)]
@@ -121,6 +150,16 @@ def test_overlaps_equal_brute_force(spark, odd, empty):
     assert decontamination.overlaps(empty, items).count() == 0
 
 
+def test_filter_grows_with_its_codes(spark):
+    codes = spark.range(120_000).selectExpr("xxhash64(id div 2) AS code")
+    table = decontamination.bloom_filter(codes)
+    inside = codes.toPandas().code.to_numpy().view(np.uint64)
+    others = np.random.default_rng(4).integers(0, 1 << 63, 100_000, dtype=np.uint64)
+    assert len(table) == 3 and len(decontamination.passing(table, inside)) == len(inside)
+    assert len(decontamination.passing(table, others)) < 200
+    assert not len(decontamination.passing(decontamination.bloom_filter(codes.limit(0)), others))
+
+
 def test_shards_are_even_and_keep_small_groups(spark, odd, empty):
     rows = spark.range(3000).selectExpr("id AS doc_id", "id % 7 + 20 AS size", "IF(id % 3 = 0, 0, id div 4) AS copy")
     found = shards.shard(rows, 8, F.col("size"), F.col("copy"), F.col("doc_id")).toPandas()
@@ -306,3 +345,11 @@ def test_quality_of_held_out_texts(spark, odd, empty):
     assert sum((r.quality_score >= 0.3) == (r.doc_id % 5 > 0) for r in found) >= 195
     assert all(0 <= r.score <= 1 for r in quality.score(odd, model, into="score").collect())
     assert quality.score(empty, quality.fit(empty, empty, 0.5)).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.1, 0.4, 0.85])
+def test_prior_of_made_up_mixtures(share):
+    random = np.random.default_rng(6)
+    good, bad = (lambda n, at=at: random.normal(at, 1, (n, 5)) for at in (1.5, -0.5))
+    mixed = random.permutation(np.vstack([good(int(3000 * share)), bad(3000 - int(3000 * share))]))
+    assert quality.estimate_prior(good(2000), mixed) == pytest.approx(share, abs=0.05)
