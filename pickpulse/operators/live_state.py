@@ -164,10 +164,14 @@ def rate_history(events: DataFrame, interval_ms: int = S.LIVE_INTERVAL_MS,
     until a later pick.  ``uid`` is a repeatable id of (worker, batch).
     """
     spans = rated_spans(events, last)
-    ticks = spans.select(
+    return with_rates(spans.select(
         "user_id", "pick_count", "login_time",
         F.explode(F.sequence(F.col("batch_id"), F.col("end_batch"))).alias("batch_id"),
-    )
+    ), interval_ms)
+
+
+def with_rates(ticks: DataFrame, interval_ms: int) -> DataFrame:
+    """History rows from what they hold of their own: worker, batch, picks and login time."""
     now = batch_now(F.col("batch_id"), interval_ms)
     return ticks.select(
         row_uid(F.col("user_id"), F.col("batch_id")).alias("uid"),
