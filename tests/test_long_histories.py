@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import json
 import os
 
 from pickpulse import schema as S
 from pickpulse.plans import jobs
 from pickpulse.sinks.tables import read_batches, write_spans
+from pickpulse.streaming import live_job
+from conftest import rows_of
 
 DAY = 86_400_000 // S.LIVE_INTERVAL_MS
 FIRST = 119_000_000
@@ -41,3 +44,35 @@ def test_replayed_history_is_small(spark, tmp_path):
     assert sorted(r["batch_id"] for r in rows) == list(range(FIRST, LAST + 1))
     assert len({r["uid"] for r in rows}) == len(rows)
     assert _size(tmp_path / "history") < 4 * len(rows)
+
+
+def _run(spark, root, events, epoch=0):
+    cfg = live_job.LiveJobConfig(root=str(root))
+    messages = [(S.PICK_TOPIC, 0, i, json.dumps({"timeStamp": b * cfg.interval_ms, "userId": u, "eventType": t}).encode(),
+                 datetime.datetime.fromtimestamp(b * cfg.interval_ms / 1000, datetime.timezone.utc))
+                for i, (u, t, b) in enumerate(events)]
+    live_job.process_epoch(spark, spark.createDataFrame(
+        messages, "topic string, kafka_partition int, kafka_offset bigint, value binary, arrival_ts timestamp"), epoch, cfg)
+    return cfg
+
+
+def test_live_history_and_feed_are_small(spark, tmp_path):
+    cfg = _run(spark, tmp_path, EVENTS)
+    history = live_job.read_history(spark, cfg)
+    assert sorted(r["batch_id"] for r in history.collect()) == list(range(FIRST, LAST + 1))
+    # the first batch closes one interval after the login, so every rate is finite
+    feed = live_job.read_dashboard(spark, cfg)
+    assert sorted(json.loads(r["value"])["time_stamp"] for r in feed.collect()) == [
+        (b + 1) * cfg.interval_ms for b in range(FIRST, LAST + 1)]
+    assert _size(tmp_path / "history") < 4 * (LAST - FIRST)
+    assert _size(tmp_path / "dashboard") < 20 * (LAST - FIRST)
+    # rows of a single micro-batch are read without shuffling them
+    assert "Exchange" not in history._jdf.queryExecution().executedPlan().toString()
+
+
+def test_late_logout_withdraws_rows_of_an_earlier_micro_batch(spark, tmp_path):
+    _run(spark, tmp_path, [*EVENTS[:2], ("8", "LoggedIn", FIRST + 9)])
+    cfg = _run(spark, tmp_path, [("7", "LoggedOut", FIRST + 4), ("7", "PickConfirm", FIRST + 7)], epoch=1)
+    left = [*range(FIRST, FIRST + 4), *range(FIRST + 7, FIRST + 10)]
+    assert sorted(r["batch_id"] for r in live_job.read_history(spark, cfg).collect()) == left
+    assert sum(rows_of(live_job.read_dashboard(spark, cfg)).values()) == len(left)
