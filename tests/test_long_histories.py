@@ -66,8 +66,8 @@ def test_live_history_and_feed_are_small(spark, tmp_path):
         (b + 1) * cfg.interval_ms for b in range(FIRST, LAST + 1)]
     assert _size(tmp_path / "history") < 4 * (LAST - FIRST)
     assert _size(tmp_path / "dashboard") < 20 * (LAST - FIRST)
-    # rows of a single micro-batch are read without shuffling them
-    assert "Exchange" not in history._jdf.queryExecution().executedPlan().toString()
+    for rows in (history, feed):  # rows of a single micro-batch are read without shuffling them
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_late_logout_withdraws_rows_of_an_earlier_micro_batch(spark, tmp_path):
