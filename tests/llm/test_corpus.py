@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pickpulse.llm import decontamination, language, main_text, neighbours, packing, quality, shards, simhash, token_files, toxicity
+from pickpulse.llm import decontamination, language, main_text, neighbours, packing, quality, shards, simhash, token_files, toxicity, words
 from pickpulse.llm.tokens import Encoder
 
 BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -36,6 +36,17 @@ def empty(spark):
     return spark.createDataFrame([], DOCS)
 
 
+def test_slices_release_memory_after_the_last_one(monkeypatch):
+    released = []
+    monkeypatch.setattr(words, "release_memory", lambda: released.append(True))
+    slices = words.in_slices(pa.array(["one", None, "three"]), 4)
+    texts = []
+    for part in slices:
+        assert not released
+        texts += part.to_pylist()
+    assert texts == ["one", None, "three"] and released == [True]
+
+
 def test_encoder_equals_the_library():
     texts = [t or "" for t in ODD] + ["a. b., c!?", "it's  'll", " \n a", "a \n b\x85 c  d", "é, 1. ².", "end ", "\t\tx"]
     texts += ["a <|endoftext|> b", "a<|endoftext|>, b <|endoftext|>", "<|endoftext|>", "<|endoftext |>"]
