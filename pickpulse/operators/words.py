@@ -52,15 +52,15 @@ def spread_to_windows(buckets: DataFrame, length_ms: int, slide_ms: int) -> Data
 
     Window starts are multiples of ``slide_ms`` since the epoch, and ``length_ms`` is a multiple of it.  A
     bucket's count enters the sum at the first window that holds the bucket and leaves it after the last.  So
-    two rows per bucket and word are shuffled, however long the windows are, and a running sum
-    over a word's changes gives all its windows.
+    each row of ``buckets`` is shuffled once, however long the windows are, and a running sum
+    over a word's changes gives all its windows.  A bucket and word may have several rows; their counts add up.
     """
     at = F.unix_millis(F.col("bucket"))
-    changes = buckets.select("word", F.explode(F.array(
+    changes = buckets.select("word", "bucket", "count").repartition("word").select("word", F.explode(F.array(
         F.struct((at - (length_ms - slide_ms)).alias("start"), F.col("count").alias("change")),
         F.struct((at + slide_ms).alias("start"), (-F.col("count")).alias("change")),
     )).alias("c")).select("word", "c.*")
-    merged = changes.repartition("word").groupBy("word", "start").agg(F.sum("change").alias("change"))
+    merged = changes.groupBy("word", "start").agg(F.sum("change").alias("change"))
     by_word = Window.partitionBy("word").orderBy("start")
     spans = merged.select(
         "word", "start", F.lead("start").over(by_word).alias("until"),

@@ -26,14 +26,17 @@ def start_counts(lines: DataFrame, count: Callable[[DataFrame], DataFrame], fold
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
 
 
-def read_counts(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """Counts per key over all completed micro-batches; ``key`` lists its columns with their types."""
+def read_stored_counts(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Every completed micro-batch's own counts, not yet added up; ``key`` lists the key columns with their types."""
     schema = f"{key}, count bigint"
     rows = E.read_epochs(spark, folder, schema)
-    if rows is None:
-        rows = spark.createDataFrame([], schema)
-    names = [c for c in rows.columns if c not in ("count", "epoch")]
-    return rows.groupBy(*names).agg(F.sum("count").alias("count"))
+    return spark.createDataFrame([], schema) if rows is None else rows.drop("epoch")
+
+
+def read_counts(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Counts per key over all completed micro-batches; ``key`` lists its columns with their types."""
+    rows = read_stored_counts(spark, folder, key)
+    return rows.groupBy(*(c for c in rows.columns if c != "count")).agg(F.sum("count").alias("count"))
 
 
 def echo_candidates(messages: DataFrame, topics: str, interval_ms: int, n: int = 10) -> DataFrame:

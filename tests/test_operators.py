@@ -14,6 +14,7 @@ from pickpulse.functions.events import rejected_messages, valid_events, with_eve
 from pickpulse.functions.rates import live_rate, session_rate
 from pickpulse.functions.tokens import tokens
 from pickpulse.operators import activity, jsondocs, live_state, messages, words
+from pickpulse.plans import streams
 from pickpulse.sources.messages import union_shards
 
 
@@ -168,6 +169,16 @@ def test_sliding_windows_hold_each_line_in_every_window(spark):
     assert all(r.window_start <= t < r.window_end for r in out)
 
 
+def test_sliding_stream_shuffles_its_stored_counts_once(spark, tmp_path):
+    t = datetime.datetime(2026, 11, 3, 10, 0, 1)
+    lines = spark.createDataFrame([(t, "tote bin"), (t, "tote")], "written_at timestamp, line string")
+    lines.write.parquet(str(tmp_path / "text_lines.parquet"))
+    found = streams.sliding_word_counts(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {(r["word"], r["count"]) for r in found.collect()} == {("tote", 2), ("bin", 1)}
+
+
 def test_multi_object_lines_and_nested_documents(spark):
     docs = spark.createDataFrame(
         [(1, '{"userId":2312,"id":2313} {"userId":132,"id":12}'),
