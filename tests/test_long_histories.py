@@ -7,6 +7,7 @@ import json
 import os
 
 from pickpulse import schema as S
+from pickpulse.operators import activity
 from pickpulse.plans import jobs
 from pickpulse.sinks.tables import read_batches, write_spans
 from pickpulse.streaming import live_job
@@ -76,3 +77,15 @@ def test_late_logout_withdraws_rows_of_an_earlier_micro_batch(spark, tmp_path):
     left = [*range(FIRST, FIRST + 4), *range(FIRST + 7, FIRST + 10)]
     assert sorted(r["batch_id"] for r in live_job.read_history(spark, cfg).collect()) == left
     assert sum(rows_of(live_job.read_dashboard(spark, cfg)).values()) == len(left)
+
+
+def test_logout_lookup_reads_a_long_log_once(spark):
+    # made up for the test: two shifts, and an event after the last logout
+    log = [("LoggedIn", 1), ("PickConfirm", 2), ("LoggedOut", 2), ("PickConfirm", 4), ("LoggedOut", 6), ("LoggedIn", 7)]
+    events = spark.createDataFrame([("7", kind, b * 10, b) for kind, b in log],
+                                   "user_id string, event_type string, time_stamp bigint, batch_id bigint")
+    found = activity.logout_event_lookup(events)
+    assert sorted((r["logout_batch"], r["batch_id"], r["event_type"]) for r in found.collect()) == [
+        (2, 1, "LoggedIn"), (2, 2, "LoggedOut"), (2, 2, "PickConfirm"), (6, 4, "PickConfirm"), (6, 6, "LoggedOut")]
+    # a frame up to the partition's end is computed anew for every row
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
