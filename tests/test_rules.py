@@ -62,3 +62,12 @@ def test_replayed_epoch_counts_once(spark, tmp_path):
     assert sorted(map(tuple, epochs.read_epochs(spark, folder).collect())) == [("a", 0), ("b", 1), ("c", 2)]
     assert epochs.previous_epoch(spark, folder, 2) == 1 and epochs.previous_epoch(spark, folder, 9) == 2
     assert epochs.previous_epoch(spark, folder, 0) is None
+
+
+def test_flat_objects_must_end_the_text(spark):
+    # made up for the test: brackets and quotes in strings, a long string list, and text after the object
+    long = "{" + ",".join(f'"k{i}":"a\\"}}{{"' for i in range(20_000)) + "}"
+    cases = {' {"a": "}{\\"[", "b": 1}\n': "object", long: "object", '{"a": 1} "}"': None, '{"a": 1} {"b": "}"}': None,
+             '{"a": 1}}': None, '{"a": 1}\u00a0': None, '{"a": {"b": 1}}': "object", "{}": "object"}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", F.try_parse_json("t").alias("v"))
+    assert {r[0]: r[1] for r in rows.select("t", J.json_kind(F.col("t"), F.col("v"))).collect()} == cases
