@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 import json
 import os
@@ -71,6 +72,21 @@ def test_live_history_and_feed_are_small(spark, tmp_path):
         assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_feed_takes_room_for_runs_of_messages_not_for_each(spark, tmp_path):
+    cfg = _run(spark, tmp_path, EVENTS)
+    _run(spark, tmp_path, [("8", "PickConfirm", LAST + 9)], epoch=1)
+    messages = [json.loads(r["value"]) for r in live_job.read_dashboard(spark, cfg).collect()]
+    assert sorted((m["user_id"], m["time_stamp"]) for m in messages) == [
+        *(("7", (b + 1) * cfg.interval_ms) for b in range(FIRST, LAST + 10)), ("8", (LAST + 10) * cfg.interval_ms)]
+    assert all(m["pick_rate"] == 60_000 / (m["time_stamp"] - (FIRST if m["user_id"] == "7" else LAST) * cfg.interval_ms)
+               for m in messages)
+    assert _size(tmp_path / "dashboard") < len(messages)
+    # what is read has the same text as what was published, until messages are built in another way
+    assert live_job.changed_messages(spark, cfg).isEmpty()
+    other = dataclasses.replace(cfg, interval_ms=cfg.interval_ms + 1)
+    assert sorted(r["epoch"] for r in live_job.changed_messages(spark, other).collect()) == [0, 1]
+
+
 def test_late_logout_withdraws_rows_of_an_earlier_micro_batch(spark, tmp_path):
     _run(spark, tmp_path, [*EVENTS[:2], ("8", "LoggedIn", FIRST + 9)])
     cfg = _run(spark, tmp_path, [("7", "LoggedOut", FIRST + 4), ("7", "PickConfirm", FIRST + 7)], epoch=1)
