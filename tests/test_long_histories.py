@@ -11,6 +11,7 @@ from pickpulse import schema as S
 from pickpulse.operators import activity
 from pickpulse.plans import jobs
 from pickpulse.sinks.tables import read_batches, write_spans
+from pickpulse.sources.messages import with_clock
 from pickpulse.streaming import live_job
 from conftest import rows_of
 
@@ -48,13 +49,15 @@ def test_replayed_history_is_small(spark, tmp_path):
     assert _size(tmp_path / "history") < 4 * len(rows)
 
 
+MESSAGES = "topic string, kafka_partition int, kafka_offset bigint, value binary, arrival_ts timestamp"
+
+
 def _run(spark, root, events, epoch=0):
     cfg = live_job.LiveJobConfig(root=str(root))
     messages = [(S.PICK_TOPIC, 0, i, json.dumps({"timeStamp": b * cfg.interval_ms, "userId": u, "eventType": t}).encode(),
                  datetime.datetime.fromtimestamp(b * cfg.interval_ms / 1000, datetime.timezone.utc))
                 for i, (u, t, b) in enumerate(events)]
-    live_job.process_epoch(spark, spark.createDataFrame(
-        messages, "topic string, kafka_partition int, kafka_offset bigint, value binary, arrival_ts timestamp"), epoch, cfg)
+    live_job.process_epoch(spark, spark.createDataFrame(messages, MESSAGES), epoch, cfg)
     return cfg
 
 
@@ -87,6 +90,16 @@ def test_feed_takes_room_for_runs_of_messages_not_for_each(spark, tmp_path):
     assert sorted(r["epoch"] for r in live_job.changed_messages(spark, other).collect()) == [0, 1]
 
 
+def test_quiet_days_take_little_room(spark, tmp_path):
+    cfg = _run(spark, tmp_path, EVENTS[:2])
+    tick = datetime.datetime.fromtimestamp(LAST * cfg.interval_ms / 1000, datetime.timezone.utc)
+    quiet = with_clock(spark.createDataFrame([], MESSAGES), spark.createDataFrame([(tick,)], "tick timestamp"))
+    live_job.process_epoch(spark, quiet, 1, cfg)
+    assert [r["silent_batches"] for r in live_job.read_board(spark, cfg).collect()] == [LAST - FIRST]
+    assert live_job.read_history(spark, cfg).count() == live_job.read_dashboard(spark, cfg).count() == LAST - FIRST + 1
+    assert _size(tmp_path) < 4 * (LAST - FIRST)
+
+
 def test_late_logout_withdraws_rows_of_an_earlier_micro_batch(spark, tmp_path):
     _run(spark, tmp_path, [*EVENTS[:2], ("8", "LoggedIn", FIRST + 9)])
     cfg = _run(spark, tmp_path, [("7", "LoggedOut", FIRST + 4), ("7", "PickConfirm", FIRST + 7)], epoch=1)
