@@ -100,6 +100,12 @@ def test_quiet_days_take_little_room(spark, tmp_path):
     assert _size(tmp_path) < 4 * (LAST - FIRST)
 
 
+def test_all_tables_of_a_long_history_take_little_room(spark, tmp_path):
+    cfg = _run(spark, tmp_path, EVENTS)
+    assert live_job.read_history(spark, cfg).count() == LAST - FIRST + 1
+    assert _size(tmp_path) < 4 * (LAST - FIRST)
+
+
 def test_late_logout_withdraws_rows_of_an_earlier_micro_batch(spark, tmp_path):
     _run(spark, tmp_path, [*EVENTS[:2], ("8", "LoggedIn", FIRST + 9)])
     cfg = _run(spark, tmp_path, [("7", "LoggedOut", FIRST + 4), ("7", "PickConfirm", FIRST + 7)], epoch=1)
