@@ -7,6 +7,8 @@ import datetime
 import json
 import os
 
+import pytest
+
 from pickpulse import schema as S
 from pickpulse.operators import activity
 from pickpulse.plans import jobs
@@ -52,8 +54,8 @@ def test_replayed_history_is_small(spark, tmp_path):
 MESSAGES = "topic string, kafka_partition int, kafka_offset bigint, value binary, arrival_ts timestamp"
 
 
-def _run(spark, root, events, epoch=0):
-    cfg = live_job.LiveJobConfig(root=str(root))
+def _run(spark, root, events, epoch=0, interval_ms=S.LIVE_INTERVAL_MS):
+    cfg = live_job.LiveJobConfig(root=str(root), interval_ms=interval_ms)
     messages = [(S.PICK_TOPIC, 0, i, json.dumps({"timeStamp": b * cfg.interval_ms, "userId": u, "eventType": t}).encode(),
                  datetime.datetime.fromtimestamp(b * cfg.interval_ms / 1000, datetime.timezone.utc))
                 for i, (u, t, b) in enumerate(events)]
@@ -100,8 +102,9 @@ def test_quiet_days_take_little_room(spark, tmp_path):
     assert _size(tmp_path) < 4 * (LAST - FIRST)
 
 
-def test_all_tables_of_a_long_history_take_little_room(spark, tmp_path):
-    cfg = _run(spark, tmp_path, EVENTS)
+@pytest.mark.parametrize("interval_ms", [S.LIVE_INTERVAL_MS, S.SHARDED_INTERVAL_MS])
+def test_all_tables_of_a_long_history_take_little_room(spark, tmp_path, interval_ms):
+    cfg = _run(spark, tmp_path, EVENTS, interval_ms=interval_ms)
     assert live_job.read_history(spark, cfg).count() == LAST - FIRST + 1
     assert _size(tmp_path) < 4 * (LAST - FIRST)
 
